@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bibrank.operators import extract, graph, rank, report
 from bibrank.plans import jobs
 from bibrank.session import output_dir
-from bibrank.sources import roster, tables
+from bibrank.sources import dump_scan, roster, tables
 
 
 def _aliases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,3 +216,33 @@ def write_rank_report(spark: SparkSession, base_dir: str) -> DataFrame:
     aliases = _aliases(spark, base_dir).checkpoint(eager=True)
     ranked = report.ranked_report(_pagerank(spark, base_dir), aliases).checkpoint(eager=True)
     return report.write_rank_report(ranked, output_dir(spark, "rank-report"))
+
+
+# Raw dump files
+
+
+def scan_tagged_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dump_scan.scan_tagged_records(tables.dump_lines(spark, base_dir))
+
+
+def scan_unclosed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dump_scan.unclosed_records(tables.dump_lines(spark, base_dir))
+
+
+def scan_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dump_scan.file_summary(tables.dump_lines(spark, base_dir))
+
+
+def ingest_dump_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scan the dump files into a records table keyed by (path, end_offset); reruns add nothing."""
+    scanned = dump_scan.keyed_records(dump_scan.scan_tagged_records(tables.dump_lines(spark, base_dir)))
+    return jobs.append_new_records(scanned, output_dir(spark, "records"))
+
+
+def rank_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    result = jobs.rank_corpus(
+        tables.dump_lines(spark, base_dir),
+        tables.roster_lines(spark, base_dir),
+        out_dir=output_dir(spark, "rank-corpus"),
+    )
+    return result.report

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bibrank.operators import extract, graph, rank, report
-from bibrank.sources import roster
+from bibrank.sources import dump_scan, roster
 
 
 @dataclass
@@ -64,3 +66,42 @@ def write_rejected(rejected: DataFrame, out_dir: str) -> None:
         rejected.write.mode("overwrite")
         .json(f"{out_dir.rstrip('/')}/rejected_records")
     )
+
+
+def records_from_scan(scanned: DataFrame) -> DataFrame:
+    """Scanned records as a records frame: ``record_id`` is ``path:end_offset``, unique per record."""
+    return scanned.select(
+        F.concat_ws(":", "path", F.col("end_offset").cast("string")).alias("record_id"),
+        "path",
+        "end_offset",
+        "record_type",
+        "xml",
+    )
+
+
+def rank_corpus(
+    lines: DataFrame,
+    roster_lines: DataFrame,
+    out_dir: str | None = None,
+    rounds: int = rank.ROUNDS,
+    damping: float = rank.DAMPING,
+) -> RankingResult:
+    """The whole job from raw dump lines: scan every file, then :func:`rank_records`."""
+    scanned = dump_scan.scan_tagged_records(lines)
+    return rank_records(records_from_scan(scanned), roster_lines, out_dir, rounds=rounds, damping=damping)
+
+
+def append_new_records(records: DataFrame, table_path: str, keys: tuple[str, ...] = ("path", "end_offset")) -> DataFrame:
+    """Append the records whose key is not yet in the table at ``table_path``; returns the table.
+
+    Loading the same input again adds nothing.  Only the key columns of the existing
+    table are read for the anti-join, and nothing already written is rewritten.
+    """
+    spark = records.sparkSession
+    try:
+        existing = spark.read.parquet(table_path).select(*keys)
+    except AnalysisException:
+        existing = None
+    new = records if existing is None else records.join(existing, list(keys), "left_anti")
+    new.write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path)
