@@ -96,4 +96,4 @@ def record_key(xml="xml") -> Column:
 
 def modified_date(xml="xml") -> Column:
     """The ``mdate`` attribute as a date; null when absent or not a ``yyyy-MM-dd`` date."""
-    return F.try_to_date(attribute("mdate", xml), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(attribute("mdate", xml), "yyyy-MM-dd")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibrank.operators import extract, graph, rank, report
+from bibrank.operators import extract, graph, rank, report, stats
 from bibrank.plans import jobs
 from bibrank.session import output_dir
 from bibrank.sources import dump_scan, roster, tables
@@ -246,3 +246,78 @@ def rank_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
         out_dir=output_dir(spark, "rank-corpus"),
     )
     return result.report
+
+
+# Counts and checks
+
+
+def _session_zone(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.session.timeZone")
+
+
+def author_publication_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.author_publication_counts(_publications(spark, base_dir), _aliases(spark, base_dir))
+
+
+def venue_author_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.venue_author_counts(_publications(spark, base_dir), _aliases(spark, base_dir))
+
+
+def author_top_venues(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.author_top_venues(_publications(spark, base_dir), _aliases(spark, base_dir))
+
+
+def alias_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.alias_usage(_publications(spark, base_dir), _aliases(spark, base_dir))
+
+
+def roster_near_misses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.roster_near_misses(_publications(spark, base_dir), _aliases(spark, base_dir))
+
+
+def unresolved_name_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.unresolved_name_counts(_publications(spark, base_dir), _aliases(spark, base_dir))
+
+
+def record_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.record_type_counts(tables.pub_records(spark, base_dir))
+
+
+def duplicate_record_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.duplicate_record_keys(tables.pub_records(spark, base_dir))
+
+
+def late_loaded_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.late_loaded_records(tables.pub_records(spark, base_dir), _session_zone(spark))
+
+
+def citation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    records = tables.pub_records(spark, base_dir)
+    return stats.citation_counts(records, extract.select_record_types(records))
+
+
+def coauthor_pair_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.coauthor_pair_weights(_publications(spark, base_dir), _aliases(spark, base_dir))
+
+
+def author_ranks_with_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The author ranking with each person's publication count and co-author out-degree."""
+    aliases = _aliases(spark, base_dir).checkpoint(eager=True)
+    pubs = _publications(spark, base_dir)
+    contrib = extract.contributing_records(tables.pub_records(spark, base_dir), aliases)
+    authors = report.author_ranks(_pagerank(spark, base_dir), aliases)
+    counts = stats.author_publication_counts(pubs, aliases).select(
+        F.col("author").alias("node"), "records"
+    )
+    coauthors = graph.coauthor_edges(contrib).groupBy(F.col("src").alias("node")).agg(
+        F.count("*").alias("coauthors")
+    )
+    joined = authors.join(counts, "node", "left").join(coauthors, "node", "left").select(
+        "node",
+        "rank",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("coauthors", F.lit(0)).cast("bigint").alias("coauthors"),
+    )
+    return report.number_rows(joined, report.rank_order()).select(
+        "node", "rank", "records", "coauthors", "position"
+    )

@@ -364,6 +364,155 @@ FROM saved"""
 )
 
 
+# Counts and checks ------------------------------------------------------------------------
+
+_KEYED = r"""
+keyed AS (
+  SELECT p.record_id, p.xml, v.venue,
+         CASE WHEN regexp_matches(split_part(p.xml, '>', 1), '\skey="([^"]*)"')
+              THEN regexp_extract(split_part(p.xml, '>', 1), '\skey="([^"]*)"', 1) END AS rec_key
+  FROM publications p JOIN venues v USING (record_id)
+),
+resolved_k AS (
+  SELECT r.record_id, r.name_pos, r.name, r.canonical, k.rec_key, k.venue
+  FROM resolved r JOIN keyed k USING (record_id)
+)"""
+
+_KEYED_ALL = _with(_PUBLICATIONS, _AUTHORS, _VENUES, _ALIASES, _MENTIONS, _RESOLVED, _KEYED)
+
+AUTHOR_PUBLICATION_COUNTS = (
+    _KEYED_ALL
+    + """
+, counts AS (
+  SELECT canonical AS author, count(DISTINCT rec_key) AS records,
+         count(DISTINCT CASE WHEN venue IS NOT NULL THEN rec_key END) AS with_venue,
+         count(DISTINCT venue) AS venues
+  FROM resolved_k GROUP BY canonical
+),
+co AS (
+  SELECT a.canonical AS author, count(DISTINCT b.canonical) AS coauthors
+  FROM resolved_k a JOIN resolved_k b ON a.record_id = b.record_id AND a.canonical <> b.canonical
+  GROUP BY a.canonical
+)
+SELECT c.author, c.records, c.with_venue, c.venues, coalesce(co.coauthors, 0) AS coauthors
+FROM counts c LEFT JOIN co USING (author)"""
+)
+
+VENUE_AUTHOR_COUNTS = (
+    _KEYED_ALL
+    + """
+, per_venue AS (SELECT venue, count(DISTINCT rec_key) AS records FROM keyed WHERE venue IS NOT NULL GROUP BY venue),
+people AS (SELECT venue, count(DISTINCT canonical) AS n FROM resolved_k WHERE venue IS NOT NULL GROUP BY venue)
+SELECT p.venue, p.records, coalesce(people.n, 0) AS roster_authors FROM per_venue p LEFT JOIN people USING (venue)"""
+)
+
+AUTHOR_TOP_VENUES = (
+    _KEYED_ALL
+    + """
+, pairs AS (
+  SELECT canonical AS author, venue, count(DISTINCT rec_key) AS records
+  FROM resolved_k WHERE venue IS NOT NULL GROUP BY canonical, venue
+),
+ordered AS (
+  SELECT author, row_number() OVER (PARTITION BY author ORDER BY records DESC, venue) AS position, venue, records
+  FROM pairs
+)
+SELECT author, position::INTEGER AS position, venue, records FROM ordered WHERE position <= 3"""
+)
+
+ALIAS_USAGE = (
+    _with(_PUBLICATIONS, _AUTHORS, _ALIASES, _MENTIONS)
+    + """
+, counts AS (SELECT name, count(*) AS mentions FROM mentions GROUP BY name)
+SELECT a.alias, a.canonical, coalesce(c.mentions, 0) AS mentions FROM aliases a LEFT JOIN counts c ON a.alias = c.name"""
+)
+
+UNRESOLVED_NAME_COUNTS = (
+    _KEYED_ALL
+    + """
+, m AS (SELECT m.name, k.rec_key FROM mentions m JOIN keyed k USING (record_id))
+SELECT name, count(*) AS mentions, count(DISTINCT rec_key) AS records
+FROM m WHERE name NOT IN (SELECT alias FROM aliases) GROUP BY name"""
+)
+
+ROSTER_NEAR_MISSES = (
+    _with(_PUBLICATIONS, _AUTHORS, _ALIASES, _MENTIONS)
+    + r"""
+, counts AS (SELECT name, count(*) AS mentions FROM mentions GROUP BY name),
+unmatched AS (SELECT * FROM counts WHERE name NOT IN (SELECT alias FROM aliases)),
+forms AS (
+  SELECT trim(regexp_replace(replace(lower(alias), '.', ''), '\s+', ' ', 'g')) AS form, min(alias) AS alias
+  FROM aliases GROUP BY 1
+)
+SELECT u.name, f.alias, u.mentions
+FROM unmatched u JOIN forms f ON trim(regexp_replace(replace(lower(u.name), '.', ''), '\s+', ' ', 'g')) = f.form"""
+)
+
+_RECORD_KEY = r"""CASE WHEN regexp_matches(split_part(xml, '>', 1), '\skey="([^"]*)"')
+              THEN regexp_extract(split_part(xml, '>', 1), '\skey="([^"]*)"', 1) END"""
+
+RECORD_TYPE_COUNTS = f"""
+SELECT record_type, count(*) AS rows, count(DISTINCT {_RECORD_KEY}) AS keys
+FROM pub_records GROUP BY record_type"""
+
+DUPLICATE_RECORD_KEYS = f"""
+WITH k AS (
+  SELECT {_RECORD_KEY} AS rec_key, xml,
+         try_strptime(regexp_extract(split_part(xml, '>', 1), '\\smdate="([^"]*)"', 1), '%Y-%m-%d')::DATE AS mdate
+  FROM pub_records
+)
+SELECT rec_key, count(*) AS rows, count(DISTINCT xml) AS versions, min(mdate) AS first_mdate, max(mdate) AS last_mdate
+FROM k WHERE rec_key IS NOT NULL GROUP BY rec_key HAVING count(*) >= 2"""
+
+LATE_LOADED_RECORDS = r"""
+WITH t AS (
+  SELECT record_id, path, loaded_at,
+         (year(loaded_at AT TIME ZONE 'UTC') * 12 + month(loaded_at AT TIME ZONE 'UTC'))
+         - (regexp_extract(path, 'dumps/(\d{4})-(\d{2})', 1)::INTEGER * 12
+            + regexp_extract(path, 'dumps/(\d{4})-(\d{2})', 2)::INTEGER) AS months_late
+  FROM pub_records
+  WHERE loaded_at IS NOT NULL AND regexp_matches(path, 'dumps/(\d{4})-(\d{2})')
+)
+SELECT record_id, path, loaded_at, months_late::INTEGER AS months_late FROM t WHERE months_late >= 1"""
+
+CITATION_COUNTS = (
+    _with(_PUBLICATIONS)
+    + f"""
+, cites AS (
+  SELECT {_RECORD_KEY} AS rec_key,
+         unnest(list_filter(regexp_extract_all(xml, '<cite>(.*?)</cite>', 1), lambda c: c <> '...')) AS cited_key
+  FROM publications
+),
+known_keys AS (SELECT DISTINCT {_RECORD_KEY} AS k FROM pub_records)
+SELECT cited_key, count(DISTINCT rec_key) AS citing, cited_key IN (SELECT k FROM known_keys WHERE k IS NOT NULL) AS known
+FROM cites GROUP BY cited_key"""
+)
+
+COAUTHOR_PAIR_WEIGHTS = (
+    _KEYED_ALL
+    + """
+SELECT a.canonical AS author_a, b.canonical AS author_b, count(DISTINCT a.rec_key) AS papers
+FROM resolved_k a JOIN resolved_k b ON a.record_id = b.record_id AND a.canonical < b.canonical
+GROUP BY a.canonical, b.canonical"""
+)
+
+AUTHOR_RANKS_WITH_COUNTS = (
+    "WITH RECURSIVE "
+    + _GRAPH
+    + ","
+    + _ranks_after(100)
+    + ","
+    + _KEYED
+    + """
+, counts AS (SELECT canonical AS node, count(DISTINCT rec_key) AS records FROM resolved_k GROUP BY canonical),
+co AS (SELECT src AS node, count(*) AS coauthors FROM coauthor GROUP BY src),
+authors AS (SELECT node, rank FROM ranks WHERE node IN (SELECT alias FROM aliases))
+SELECT a.node, a.rank, coalesce(c.records, 0) AS records, coalesce(co.coauthors, 0) AS coauthors,
+       row_number() OVER (ORDER BY round(a.rank, 9) DESC, a.node) AS position
+FROM authors a LEFT JOIN counts c USING (node) LEFT JOIN co USING (node)"""
+)
+
+
 # Which statement states which catalog job.
 BY_QUERY = {
     "select_record_types": PUBLICATION_RECORD_TYPES,
@@ -399,4 +548,16 @@ BY_QUERY = {
     "write_rank_report": RANKING_REPORT_LINES,
     "format_rank_lines": SAVED_RANK_LINES,
     "write_ranked_tsv": SAVED_RANKING_FILE,
+    "author_publication_counts": AUTHOR_PUBLICATION_COUNTS,
+    "venue_author_counts": VENUE_AUTHOR_COUNTS,
+    "author_top_venues": AUTHOR_TOP_VENUES,
+    "alias_usage": ALIAS_USAGE,
+    "unresolved_name_counts": UNRESOLVED_NAME_COUNTS,
+    "roster_near_misses": ROSTER_NEAR_MISSES,
+    "record_type_counts": RECORD_TYPE_COUNTS,
+    "duplicate_record_keys": DUPLICATE_RECORD_KEYS,
+    "late_loaded_records": LATE_LOADED_RECORDS,
+    "citation_counts": CITATION_COUNTS,
+    "coauthor_pair_weights": COAUTHOR_PAIR_WEIGHTS,
+    "author_ranks_with_counts": AUTHOR_RANKS_WITH_COUNTS,
 }
