@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from bibrank.operators import extract, graph, rank, report, stats
 from bibrank.plans import jobs
+from bibrank.operators.upsert import LATEST_COLUMNS, KeyedTable, with_version_fields
 from bibrank.session import output_dir
 from bibrank.sources import dump_scan, roster, tables
+from bibrank.streaming import jobs as streaming
 
 
 def _aliases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -321,3 +323,67 @@ def author_ranks_with_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.number_rows(joined, report.rank_order()).select(
         "node", "rank", "records", "coauthors", "position"
     )
+
+
+# Current records per key, batch and streaming
+
+
+def latest_records_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge all records into a keyed table of current records; returns the table's rows."""
+    table = KeyedTable(spark, output_dir(spark, "latest-records"))
+    merged = table.merge_latest(with_version_fields(tables.pub_records(spark, base_dir)))
+    return merged.select(*LATEST_COLUMNS)
+
+
+def _record_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streaming.record_stream(spark, base_dir, file_glob=f"{tables.PUB_RECORDS}.parquet")
+
+
+def _stream_result(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    rows = KeyedTable(spark, table).read()
+    return rows if rows is not None else spark.createDataFrame([], schema)
+
+
+def stream_venue_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = output_dir(spark, "stream-venue-counts")
+    streaming.run(
+        streaming.venue_record_counts(_record_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint")
+    )
+    return _stream_result(spark, f"{out}/table", "venue string, records long")
+
+
+def stream_daily_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = output_dir(spark, "stream-daily-counts")
+    streaming.run(
+        streaming.daily_load_counts(
+            _record_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint", _session_zone(spark)
+        )
+    )
+    return _stream_result(spark, f"{out}/table", "load_date date, record_type string, rows long")
+
+
+def stream_latest_records_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = output_dir(spark, "stream-latest")
+    streaming.run(streaming.latest_records(_record_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint"))
+    schema = "record_id long, rec_key string, mdate date, record_type string, xml string"
+    return _stream_result(spark, f"{out}/table", schema + ", loaded_at timestamp").select(*LATEST_COLUMNS)
+
+
+def stream_graph_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = output_dir(spark, "stream-edges")
+    aliases = _aliases(spark, base_dir).checkpoint(eager=True)
+    streaming.run(
+        streaming.graph_edges(_record_stream(spark, base_dir), aliases, f"{out}/table", f"{out}/checkpoint")
+    )
+    return _stream_result(spark, f"{out}/table", "src string, dst string")
+
+
+def stream_rank_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = output_dir(spark, "stream-ranks")
+    aliases = _aliases(spark, base_dir).checkpoint(eager=True)
+    streaming.run(
+        streaming.rank_refresh(
+            _record_stream(spark, base_dir), aliases, f"{out}/edges", f"{out}/ranking", f"{out}/checkpoint"
+        )
+    )
+    return _stream_result(spark, f"{out}/ranking", "node string, kind string, rank double, position long")

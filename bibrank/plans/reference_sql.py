@@ -506,13 +506,38 @@ AUTHOR_RANKS_WITH_COUNTS = (
     + """
 , counts AS (SELECT canonical AS node, count(DISTINCT rec_key) AS records FROM resolved_k GROUP BY canonical),
 co AS (SELECT src AS node, count(*) AS coauthors FROM coauthor GROUP BY src),
-authors AS (SELECT node, rank FROM ranks WHERE node IN (SELECT alias FROM aliases))
+ranked_authors AS (SELECT node, rank FROM ranks WHERE node IN (SELECT alias FROM aliases))
 SELECT a.node, a.rank, coalesce(c.records, 0) AS records, coalesce(co.coauthors, 0) AS coauthors,
        row_number() OVER (ORDER BY round(a.rank, 9) DESC, a.node) AS position
-FROM authors a LEFT JOIN counts c USING (node) LEFT JOIN co USING (node)"""
+FROM ranked_authors a LEFT JOIN counts c USING (node) LEFT JOIN co USING (node)"""
 )
 
 
+# Current records and streams ---------------------------------------------------------
+
+LATEST_RECORDS = f"""
+WITH k AS (
+  SELECT record_id, {_RECORD_KEY} AS rec_key,
+         try_strptime(regexp_extract(split_part(xml, '>', 1), '\\smdate="([^"]*)"', 1), '%Y-%m-%d')::DATE AS mdate,
+         loaded_at, record_type, xml
+  FROM pub_records
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY rec_key ORDER BY mdate DESC NULLS LAST, loaded_at DESC NULLS LAST, record_id DESC) AS rn
+  FROM k WHERE rec_key IS NOT NULL
+)
+SELECT record_id, rec_key, mdate, record_type, xml FROM ranked WHERE rn = 1"""
+
+VENUE_RECORD_COUNTS = (
+    _with(_PUBLICATIONS, _VENUES) + "\nSELECT venue, count(*) AS records FROM venues WHERE venue IS NOT NULL GROUP BY venue"
+)
+
+DAILY_LOAD_COUNTS = """
+SELECT (loaded_at AT TIME ZONE 'UTC')::DATE AS load_date, record_type, count(*) AS rows
+FROM pub_records WHERE loaded_at IS NOT NULL GROUP BY 1, 2"""
+
+
 # Which statement states which catalog job.
 BY_QUERY = {
     "select_record_types": PUBLICATION_RECORD_TYPES,
@@ -560,4 +585,10 @@ BY_QUERY = {
     "citation_counts": CITATION_COUNTS,
     "coauthor_pair_weights": COAUTHOR_PAIR_WEIGHTS,
     "author_ranks_with_counts": AUTHOR_RANKS_WITH_COUNTS,
+    "latest_records_by_key": LATEST_RECORDS,
+    "stream_venue_record_counts": VENUE_RECORD_COUNTS,
+    "stream_daily_load_counts": DAILY_LOAD_COUNTS,
+    "stream_latest_records_by_key": LATEST_RECORDS,
+    "stream_graph_edges": GRAPH_EDGES,
+    "stream_rank_refresh": RANKING_REPORT,
 }
