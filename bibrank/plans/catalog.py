@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibrank.operators import extract, graph, rank, report, stats
+from bibrank.operators import approx, components, extract, graph, rank, report, stats, walks
 from bibrank.plans import jobs
 from bibrank.operators.upsert import LATEST_COLUMNS, KeyedTable, with_version_fields
 from bibrank.session import output_dir
@@ -387,3 +387,34 @@ def stream_rank_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         )
     )
     return _stream_result(spark, f"{out}/ranking", "node string, kind string, rank double, position long")
+
+
+# Estimates and clusters
+
+
+def approx_distinct_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_names(_publications(spark, base_dir))
+
+
+def approx_distinct_coauthors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_coauthors(_publications(spark, base_dir), _aliases(spark, base_dir))
+
+
+def approx_venue_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    pubs = _publications(spark, base_dir)
+    return approx.venue_heavy_hitters(pubs, extract.extract_venue(pubs))
+
+
+def approx_rank_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.rank_quantiles(_pagerank(spark, base_dir))
+
+
+def coauthor_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    edges = _edges(spark, base_dir)
+    contrib = _contributing(spark, base_dir)
+    people = edges.select(F.col("src").alias("node")).distinct()
+    return components.coauthor_components(people, graph.coauthor_edges(contrib))
+
+
+def sampled_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return walks.sampled_pagerank(_edges(spark, base_dir))

@@ -538,6 +538,22 @@ SELECT (loaded_at AT TIME ZONE 'UTC')::DATE AS load_date, record_type, count(*)
 FROM pub_records WHERE loaded_at IS NOT NULL GROUP BY 1, 2"""
 
 
+# Clusters -------------------------------------------------------------------------------
+
+COAUTHOR_COMPONENTS = (
+    "WITH RECURSIVE "
+    + _GRAPH
+    + """
+, vertices AS (SELECT DISTINCT src AS node FROM edges),
+reach(a, b) AS (
+  SELECT node, node FROM vertices
+  UNION
+  SELECT r.a, c.dst FROM reach r JOIN coauthor c ON r.b = c.src
+)
+SELECT a AS author, min(b) AS component FROM reach GROUP BY a"""
+)
+
+
 # Which statement states which catalog job.
 BY_QUERY = {
     "select_record_types": PUBLICATION_RECORD_TYPES,
@@ -591,4 +607,5 @@ BY_QUERY = {
     "stream_latest_records_by_key": LATEST_RECORDS,
     "stream_graph_edges": GRAPH_EDGES,
     "stream_rank_refresh": RANKING_REPORT,
+    "coauthor_components": COAUTHOR_COMPONENTS,
 }
