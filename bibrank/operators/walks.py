@@ -2,11 +2,12 @@
 
 The ranking's fixed point ``r = (1 - d) + d * M r`` (M spreading a node's rank
 evenly over its out-edges) equals ``(1 - d)`` times the expected number of visits
-to a node by a walk started at every node that, at each step, stops with probability
-``1 - d`` or at a node without out-edges, and otherwise follows a uniformly chosen
-out-edge.  ``walks`` walkers start at each node; the estimate for v is ``(1 - d) *
-visits(v) / walks``, counting only visits after at least one step, since a node
-nobody links to gets no rank.  The error shrinks like ``1 / sqrt(walks)``.
+to a node, its own start included, by a walk started at every node that, at each
+step, stops with probability ``1 - d`` or at a node without out-edges, and otherwise
+follows a uniformly chosen out-edge.  ``walks`` walkers start at each node; the
+estimate for v is ``(1 - d) * (1 + visits(v) / walks)``, with visits counted after at
+least one step.  Only nodes with an in-edge are ranked, since a node nobody links to
+gets no rank.  The error shrinks like ``1 / sqrt(walks)``.
 
 Walkers are rows.  Each step joins them with the edges on (node, chosen edge
 index): the edge index is drawn per walker, so a hub's edges are never gathered
@@ -69,13 +70,16 @@ def sampled_pagerank(
             if walkers.isEmpty():
                 break
             visits.append(walkers.groupBy("node").agg(F.count("*").alias("n")))
-        if not visits:
-            return spark.createDataFrame([], "node string, rank double")
-        total = visits[0]
-        for v in visits[1:]:
-            total = total.unionByName(v)
-        return total.groupBy("node").agg(
-            (F.lit(1.0 - d) * F.sum("n") / F.lit(float(walks))).alias("rank")
-        )
+        linked = edges.select(F.col("dst").alias("node")).distinct()
+        if visits:
+            total = visits[0]
+            for v in visits[1:]:
+                total = total.unionByName(v)
+            counted = total.groupBy("node").agg(F.sum("n").alias("n"))
+            linked = linked.join(counted, "node", "left")
+        else:
+            linked = linked.withColumn("n", F.lit(0))
+        share = F.coalesce(F.col("n"), F.lit(0)) / F.lit(float(walks))
+        return linked.select("node", (F.lit(1.0 - d) * (F.lit(1.0) + share)).alias("rank"))
     finally:
         indexed.unpersist()
