@@ -67,3 +67,21 @@ def test_problems_and_file_summary(spark):
     summary = {r.path: (r.lines, r.bytes, r.records) for r in dump_scan.file_summary(lines).collect()}
     assert summary["a.xml"] == (25, len((FILES["a.xml"] + "\n").encode("utf-8")), 4)
     assert summary["b.xml"][2] == 2
+
+
+@pytest.mark.parametrize("split, chunk", [(7, 5), (64, 50), (1 << 20, 1 << 20)])
+def test_file_source_gives_the_same_records_at_any_split(spark, scratch, split, chunk):
+    from bibrank.sources import dump_files
+
+    paths = {}
+    for name, text in FILES.items():
+        path = f"{scratch}/{name}"
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text + "\n")
+        paths[path] = text + "\n"
+    lines = dump_files.read_dump_lines(spark, scratch, split_bytes=split)
+    assert lines.count() == sum(t.count("\n") for t in paths.values())
+    result = dump_files.scan_dump_files(spark, scratch, split_bytes=split, chunk_bytes=chunk)
+    want_records, want_cut = brute_force(paths)
+    assert sorted(tuple(r) for r in result.records.collect()) == want_records
+    assert sorted(tuple(r) for r in result.cut_off.collect()) == want_cut
