@@ -37,6 +37,9 @@ SCHEMA = "path string, offset long, line string"
 
 
 def _filesystem(path: str):
+    """The pyarrow file system for ``path`` and the path within it; ``file:`` URIs are local."""
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path[len("file:") :].lstrip("/")
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path
@@ -50,7 +53,7 @@ def _list_files(paths: Sequence[str]) -> list[tuple[str, int]]:
         if info.type == pafs.FileType.Directory:
             selector = pafs.FileSelector(inner, recursive=True)
             entries = filesystem.get_file_info(selector)
-            prefix = path[: len(path) - len(inner)] if path.endswith(inner) else ""
+            prefix = path[: len(path) - len(inner)] if "://" in path and path.endswith(inner) else ""
             files += [
                 (prefix + e.path, e.size)
                 for e in entries

@@ -97,7 +97,7 @@ def _summarize(tags: Sequence[str]):
     pattern = _event_pattern(tags)
     index = {t.encode("ascii"): i + 1 for i, t in enumerate(tags)}
 
-    def summarize(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def summarize(key, pdf):
         data, base = _chunk_bytes(pdf)
         events = _events(data, pattern, index)
         states, opens = [], []
@@ -112,7 +112,7 @@ def _summarize(tags: Sequence[str]):
     return summarize
 
 
-def _fold(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _fold(key, pdf):
     """Entry state of every chunk of one file, from the chunks' summaries in order."""
     pdf = pdf.sort_values("chunk")
     state, open_at = IDLE, INHERITED
@@ -143,7 +143,7 @@ def _extract(tags: Sequence[str]):
     pattern = _event_pattern(tags)
     index = {t.encode("ascii"): i + 1 for i, t in enumerate(tags)}
 
-    def extract(key, lines: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
+    def extract(key, lines, entry):
         cols = {k: [] for k in ("start_offset", "record_type", "end_offset", "whole", "text")}
         if not lines.empty and not entry.empty:
             data, base = _chunk_bytes(lines)

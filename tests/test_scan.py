@@ -85,3 +85,39 @@ def test_file_source_gives_the_same_records_at_any_split(spark, scratch, split,
     want_records, want_cut = brute_force(paths)
     assert sorted(tuple(r) for r in result.records.collect()) == want_records
     assert sorted(tuple(r) for r in result.cut_off.collect()) == want_cut
+
+
+def table_files(base: str) -> dict[str, str]:
+    import duckdb
+
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT path, line_no, line FROM read_parquet('{base}/dump_lines.parquet') ORDER BY path, line_no"
+    ).fetchall()
+    files: dict[str, list[str]] = {}
+    for path, _, line in rows:
+        files.setdefault(path, []).append(line + "\n")
+    return {p: "".join(ls) for p, ls in files.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scan_of_the_line_tables_matches_sequential_scan(spark, scale):
+    from tests.conftest import data_dir
+
+    base = data_dir(scale)
+    lines = spark.read.parquet(f"{base}/dump_lines.parquet")
+    result = dump_scan.scan_chunks(dump_scan.with_offsets(lines, 500))
+    want_records, want_cut = brute_force(table_files(base))
+    assert sorted(tuple(r) for r in result.records.collect()) == want_records
+    assert sorted(tuple(r) for r in result.cut_off.collect()) == want_cut
+
+
+def test_ingest_adds_nothing_on_a_rerun(spark, scratch):
+    from bibrank.plans import jobs
+
+    lines = lines_df(spark, FILES)
+    scanned = dump_scan.keyed_records(dump_scan.scan_tagged_records(lines))
+    table = f"{scratch}/records"
+    first = jobs.append_new_records(scanned, table).count()
+    again = jobs.append_new_records(scanned, table)
+    assert first == again.count() == 6
+    assert {r.rec_key for r in again.collect()} == {"k/1", "k/2", "k/4", "k/5", "k/7", "k/8"}
