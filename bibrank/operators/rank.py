@@ -18,6 +18,7 @@ few rounds, so plans stay short and a lost executor costs at most those rounds.
 from __future__ import annotations
 
 from collections.abc import Callable
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,8 @@ ROUNDS = 100
 CHECKPOINT_EVERY = 5
 # Edges per partition of the ranking loop; a round shuffles one row per edge at most.
 EDGES_PER_PARTITION = 1_000_000
+# Fewest partitions of the loop, so small graphs still run in parallel.
+MIN_LOOP_PARTITIONS = 4
 STABLE_TOLERANCE = 1e-10
 MAX_ROUNDS = 1000
 
@@ -82,20 +85,58 @@ def damped_rank_sum(contributions: DataFrame, damping: float = DAMPING) -> DataF
     )
 
 
-def _round(weighted: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
-    # ``weighted`` is (node, dst, out_degree), hash-partitioned by node like the ranks
-    # that the previous round's aggregation produced, so the join needs no exchange.
-    teleport = 1.0 - damping
-    return (
-        weighted.join(ranks.hint("shuffle_hash"), "node")
-        .groupBy(F.col("dst").alias("node"))
-        .agg((F.lit(teleport) + F.lit(damping) * F.sum(F.col("rank") / F.col("out_degree"))).alias("rank"))
-    )
+def _rounds_sql(weighted_view: str, ranks_view: str, rounds: int, damping: float) -> str:
+    """One statement applying ``rounds`` rounds to the ranks in ``ranks_view``.
 
-
-def loop_partitions(edge_count: int) -> int:
-    """Partitions for the ranking loop, from the size of the graph rather than a fixed setting."""
-    return max(1, -(-int(edge_count) // EDGES_PER_PARTITION))
+    Each round joins the edges with the previous round's ranks (a shuffled hash join
+    building on the ranks) and sums the shares per target.  ``weighted_view`` is
+    ``(src, dst, out_degree)``, hash-partitioned by ``src`` like the ranks each
+    round's aggregation produces, so the join needs no exchange.  (The source column
+    keeps its name: renaming it before caching would hide that partitioning from the
+    planner.)  A whole block of
+    rounds is analysed once, instead of once per DataFrame call.
+    """
+    teleport = 1.0 - damping
+    parts, previous = [], ranks_view
+    for i in range(1, rounds + 1):
+        current = f"round_{i}"
+        parts.append(
+            f"{current} AS (SELECT /*+ SHUFFLE_HASH({previous}) */ w.dst AS node, "
+            f"{teleport!r}D + {damping!r}D * SUM({previous}.rank / w.out_degree) AS rank "
+            f"FROM {weighted_view} w JOIN {previous} ON w.src = {previous}.node GROUP BY w.dst)"
+        )
+        previous = current
+    return "WITH " + ",\n".join(parts) + f"\nSELECT node, rank FROM {previous}"
+
+
+class _Loop:
+    """Weighted edges shared by the rounds of one ranking run, and a way to apply rounds."""
+
+    def __init__(self, weighted: DataFrame, view: str, damping: float):
+        self.weighted = weighted
+        self.view = view
+        self.damping = damping
+
+    def advance(self, ranks: DataFrame, rounds: int) -> DataFrame:
+        """``ranks`` after ``rounds`` more rounds, as one lazily planned frame."""
+        spark = ranks.sparkSession
+        start = f"bibrank_ranks_{uuid.uuid4().hex}"
+        ranks.select("node", "rank").createOrReplaceTempView(start)
+        try:
+            return spark.sql(_rounds_sql(self.view, start, rounds, self.damping))
+        finally:
+            spark.catalog.dropTempView(start)
+
+
+def loop_partitions(edge_count: int, parallelism: int) -> int:
+    """Partitions for the ranking loop, from the size of the graph rather than a fixed setting.
+
+    At least a few partitions (up to the cluster's parallelism) so small graphs still
+    run in parallel and stay hash-partitioned; beyond that one per
+    ``EDGES_PER_PARTITION`` edges.
+    """
+    floor = max(1, min(MIN_LOOP_PARTITIONS, parallelism))
+    return max(floor, -(-int(edge_count) // EDGES_PER_PARTITION))
 
 
 @contextmanager
@@ -108,16 +149,22 @@ def _loop(edges: DataFrame, damping: float):
     afterwards.
     """
     spark = edges.sparkSession
-    _check_damping(damping)
+    d = _check_damping(damping)
     checkpoint_dir(spark)
-    n = loop_partitions(edges.count())
+    n = loop_partitions(edges.count(), spark.sparkContext.defaultParallelism)
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(n))
-    weighted = degree_edges(edges, n).withColumnRenamed("src", "node").persist()
+    weighted = degree_edges(edges, n).persist()
+    # Materialise the cache now: only a filled cache reports its partitioning to the
+    # planner, which is what lets every round join without moving the edges.
+    weighted.count()
+    view = f"bibrank_edges_{uuid.uuid4().hex}"
+    weighted.createOrReplaceTempView(view)
     try:
-        yield weighted
+        yield _Loop(weighted, view, d)
     finally:
+        spark.catalog.dropTempView(view)
         weighted.unpersist()
         spark.conf.set(key, previous)
 
@@ -150,19 +197,21 @@ def run_rounds(
     ``on_round(t, ranks)`` may replace each round's frame (used for tracing).
     """
     d = _check_damping(damping)
-    every = max(1, int(checkpoint_every))
+    every = 1 if on_round is not None else max(1, int(checkpoint_every))
     total = max(0, int(rounds))
-    with _loop(edges, d) as weighted:
+    with _loop(edges, d) as loop:
         current = ranks
-        for i in range(1, total + 1):
-            current = _round(weighted, current, d)
-            done = first_round + i
+        done = 0
+        while done < total:
+            step = min(every, total - done)
+            current = loop.advance(current, step)
+            done += step
             if on_round is not None:
-                current = on_round(done, current)
-            elif i % every == 0 or i == total:
+                current = on_round(first_round + done, current)
+            else:
                 current = current.checkpoint(eager=True)
                 if state_path:
-                    _save_state(current, state_path, done)
+                    _save_state(current, state_path, first_round + done)
         if total == 0:
             current = current.checkpoint(eager=True)
         return current
@@ -285,13 +334,13 @@ def pagerank_until_stable(
     """
     d = _check_damping(damping)
     every = max(1, int(checkpoint_every))
-    with _loop(edges, d) as weighted:
+    with _loop(edges, d) as loop:
         previous = init_ranks(edges).checkpoint(eager=True)
         previous_count = previous.count()
         t = 0
         while t < max_rounds:
             t += 1
-            current = _round(weighted, previous, d)
+            current = loop.advance(previous, 1)
             current = current.checkpoint(eager=True) if t % every == 0 else current.persist()
             stats = (
                 current.alias("c")
