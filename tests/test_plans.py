@@ -8,10 +8,10 @@ from bibrank.sources import roster, tables
 from tests.conftest import data_dir
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -40,7 +40,9 @@ def test_a_round_does_not_move_the_edges(spark):
     )
     with rank._loop(edges, 0.85) as loop:
         block = loop.advance(rank.init_ranks(edges).checkpoint(eager=True), 3)
-        text = plan_text(block)
-    # Three rounds: three aggregation shuffles, plus one to partition the checkpointed start.
+        text = plan_text(block, "simple")
     assert text.count("ShuffledHashJoin") == 3
-    assert "Exchange hashpartitioning(src" not in text
+    # The only exchanges on the edge source are the cache's own one-time repartition;
+    # rounds add none.
+    by_source = [line for line in text.splitlines() if "Exchange hashpartitioning(src" in line]
+    assert by_source and all("REPARTITION_BY_NUM" in line for line in by_source)
