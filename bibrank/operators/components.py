@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibrank.operators.joins import BROADCAST_MAX_ROWS
 from bibrank.session import checkpoint_dir
 
 
@@ -12,27 +16,52 @@ def coauthor_components(vertices: DataFrame, edges: DataFrame, max_rounds: int |
     """``(author, component)``: every vertex with the smallest vertex name in its component.
 
     ``vertices`` has ``node``; ``edges`` has ``(src, dst)`` and is treated as
-    undirected.  Min-label propagation: each round a vertex takes the smallest label
-    among itself and its neighbours, until no label changes; the rounds needed are
-    the largest component's diameter.  Labels are checkpointed every round.
+    undirected.  Min-label propagation with pointer jumping: each round a vertex takes
+    the smallest label among itself and its neighbours, then the label of its label
+    (a vertex of the same component with a name no larger), until no label changes.
+    Jumping shortens long chains, so the rounds grow far slower than the diameter.
+    Each round's labels are written as a table in the checkpoint folder and read back.
+    Besides cutting lineage, that gives the planner the table's real size: a
+    checkpoint would keep the size estimate of the joins that produced it, and those
+    estimates multiply from round to round.
     """
     spark = vertices.sparkSession
-    checkpoint_dir(spark)
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/components-{uuid.uuid4().hex}"
+    written = itertools.count()
+
+    def save(df: DataFrame) -> DataFrame:
+        path = f"{folder}/round={next(written)}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct().persist()
-    labels = vertices.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    limit = max_rounds if max_rounds is not None else labels.count()
+    labels = save(vertices.select("node", F.col("node").alias("label")).distinct())
+    vertex_count = labels.count()
+    limit = max_rounds if max_rounds is not None else vertex_count
+    # One label row per vertex: broadcast it when the counted size allows, so a hub's
+    # edges and a big cluster's shared label never pile up in one task.
+    small = vertex_count <= BROADCAST_MAX_ROWS
+
+    def side(df):
+        return F.broadcast(df) if small else df
+
     try:
         for _ in range(max(1, int(limit))):
-            offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
+            offered = both.join(side(labels.withColumnRenamed("node", "src")), "src").select(
                 F.col("dst").alias("node"), F.col("label").alias("offer")
             )
             best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-            updated = (
-                labels.join(best, "node", "left")
-                .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-                .checkpoint(eager=True)
+            spread = labels.join(best, "node", "left").select(
+                "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+            )
+            # Pointer jumping: adopt the label of the vertex named by one's own label.
+            hop = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+            updated = save(
+                spread.join(side(hop), "label", "left").select(
+                    "node", F.least("label", F.coalesce("hop", "label")).alias("label")
+                )
             )
             settled = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
                 F.col("label") != F.col("old")
