@@ -89,7 +89,7 @@ def _rounds_sql(weighted_view: str, ranks_view: str, rounds: int, damping: float
     """One statement applying ``rounds`` rounds to the ranks in ``ranks_view``.
 
     Each round joins the edges with the previous round's ranks (a shuffled hash join
-    building on the ranks) and sums the shares per target.  ``weighted_view`` is
+    building on the ranks) and sums the shares per target, as one nested subquery.  ``weighted_view`` is
     ``(src, dst, out_degree)``, hash-partitioned by ``src`` like the ranks each
     round's aggregation produces, so the join needs no exchange.  (The source column
     keeps its name: renaming it before caching would hide that partitioning from the
@@ -97,16 +97,17 @@ def _rounds_sql(weighted_view: str, ranks_view: str, rounds: int, damping: float
     rounds is analysed once, instead of once per DataFrame call.
     """
     teleport = 1.0 - damping
-    parts, previous = [], ranks_view
+    # Nested subqueries rather than a WITH chain: a block's frame may feed the next
+    # block's statement, and plain subqueries nest where CTE definitions would not.
+    query = f"SELECT node, rank FROM {ranks_view}"
     for i in range(1, rounds + 1):
-        current = f"round_{i}"
-        parts.append(
-            f"{current} AS (SELECT /*+ SHUFFLE_HASH({previous}) */ w.dst AS node, "
-            f"{teleport!r}D + {damping!r}D * SUM({previous}.rank / w.out_degree) AS rank "
-            f"FROM {weighted_view} w JOIN {previous} ON w.src = {previous}.node GROUP BY w.dst)"
+        prior = f"prior_{i}"
+        query = (
+            f"SELECT /*+ SHUFFLE_HASH({prior}) */ w.dst AS node, "
+            f"{teleport!r}D + {damping!r}D * SUM({prior}.rank / w.out_degree) AS rank "
+            f"FROM {weighted_view} w JOIN ({query}) {prior} ON w.src = {prior}.node GROUP BY w.dst"
         )
-        previous = current
-    return "WITH " + ",\n".join(parts) + f"\nSELECT node, rank FROM {previous}"
+    return query
 
 
 class _Loop:
