@@ -1,74 +1,68 @@
-"""Connected clusters of the co-author graph, labelled by their smallest member's name."""
+"""Connected components of an undirected graph, labelled by their smallest member.
 
-from __future__ import annotations
+Alternating star contraction: every edge points from a vertex to a smaller one, and
+each round re-hangs edges under the smallest vertex in reach, first seen from the
+larger neighbours and then from the smaller ones.  Rounds grow with the logarithm of
+the graph's size, not with its diameter.  Both steps are a partially aggregated
+minimum per vertex and an equi-join of the edges with those minima, so a hub's edges
+are rows that the planner can split over tasks and never one task's group.
+"""
 
-import itertools
-import uuid
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibrank.operators.joins import BROADCAST_MAX_ROWS
-from bibrank.session import checkpoint_dir
+from bibrank.session import saved
+
+
+def _smallest_below(edges: DataFrame, vertex: str) -> DataFrame:
+    """``(vertex, low)``: the smallest vertex that each vertex of ``edges`` points to."""
+    return edges.groupBy(F.col("big").alias(vertex)).agg(F.min("small").alias("low"))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """One round: hang every edge under the smallest vertex next to its lower end, then its upper end."""
+    large = edges.join(_smallest_below(edges, "small"), "small", "left").select(
+        "big", F.coalesce("low", "small").alias("small")
+    ).distinct()
+    lows = _smallest_below(large, "big")
+    moved = large.join(lows, "big").where(F.col("small") != F.col("low")).select(
+        F.col("small").alias("big"), F.col("low").alias("small")
+    )
+    return moved.unionByName(lows.withColumnRenamed("low", "small")).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    hashed = F.xxhash64("big", "small")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(hashed), F.sum(F.shiftright(hashed, 20))).first())
+
+
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every vertex of ``edges`` that is not itself the smallest of its component.
+
+    ``edges`` has ``(src, dst)`` in either direction, repeats and loops included; rows
+    with a null end are no edge.  Each round is written to the checkpoint folder.
+    """
+    stars = saved(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("big"), F.least("src", "dst").alias("small"))
+        .distinct(),
+        "components",
+    )
+    before = None
+    while (now := _fingerprint(stars)) != before and now[0]:
+        before = now
+        stars = saved(_contract(stars), "components")
+    return stars.select(F.col("big").alias("node"), F.col("small").alias("component"))
 
 
-def coauthor_components(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def coauthor_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(author, component)``: every vertex with the smallest vertex name in its component.
 
-    ``vertices`` has ``node``; ``edges`` has ``(src, dst)`` and is treated as
-    undirected.  Min-label propagation with pointer jumping: each round a vertex takes
-    the smallest label among itself and its neighbours, then the label of its label
-    (a vertex of the same component with a name no larger), until no label changes.
-    Jumping shortens long chains, so the rounds grow far slower than the diameter.
-    Each round's labels are written as a table in the checkpoint folder and read back.
-    Besides cutting lineage, that gives the planner the table's real size: a
-    checkpoint would keep the size estimate of the joins that produced it, and those
-    estimates multiply from round to round.
+    ``vertices`` has ``node``; ``edges`` has ``(src, dst)`` and is treated as undirected.
     """
-    spark = vertices.sparkSession
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/components-{uuid.uuid4().hex}"
-    written = itertools.count()
-
-    def save(df: DataFrame) -> DataFrame:
-        path = f"{folder}/round={next(written)}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().persist()
-    labels = save(vertices.select("node", F.col("node").alias("label")).distinct())
-    vertex_count = labels.count()
-    limit = max_rounds if max_rounds is not None else vertex_count
-    # One label row per vertex: broadcast it when the counted size allows, so a hub's
-    # edges and a big cluster's shared label never pile up in one task.
-    small = vertex_count <= BROADCAST_MAX_ROWS
-
-    def side(df):
-        return F.broadcast(df) if small else df
-
-    try:
-        for _ in range(max(1, int(limit))):
-            offered = both.join(side(labels.withColumnRenamed("node", "src")), "src").select(
-                F.col("dst").alias("node"), F.col("label").alias("offer")
-            )
-            best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-            spread = labels.join(best, "node", "left").select(
-                "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-            )
-            # Pointer jumping: adopt the label of the vertex named by one's own label.
-            hop = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-            updated = save(
-                spread.join(side(hop), "label", "left").select(
-                    "node", F.least("label", F.coalesce("hop", "label")).alias("label")
-                )
-            )
-            settled = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-                F.col("label") != F.col("old")
-            ).isEmpty()
-            labels = updated
-            if settled:
-                break
-        return labels.select(F.col("node").alias("author"), F.col("label").alias("component"))
-    finally:
-        both.unpersist()
+    labels = smallest_reachable(edges)
+    return vertices.select("node").distinct().join(labels, "node", "left").select(
+        F.col("node").alias("author"), F.coalesce("component", "node").alias("component")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "bibrank.output.dir"
@@ -35,6 +35,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a Parquet table of its own in the checkpoint folder, and read back.
+
+    Cuts lineage on shared storage like a reliable checkpoint does, and besides gives the
+    planner the table's real size and lets later reads prune columns.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """A new folder for a job's written results when the caller names none.
 
