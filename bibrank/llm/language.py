@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bibrank.llm.text import slices
+
 SAMPLE_TEXTS = 5_000
 MODEL_WORDS = 60_000
 MODEL_GRAMS = 60_000
@@ -128,7 +130,7 @@ def identify(model: Backoff, docs: DataFrame, text: str | Column) -> Column:
     @F.arrow_udf(RESULT)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Backoff(*shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             langs, scores = zip(*(scorer.predict(text.as_py()) for text in batch)) if len(batch) else ((), ())
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bibrank.llm.text import slices
 from bibrank.session import saved
 
 MIN_WORDS = 5
@@ -27,7 +28,7 @@ def line_digests(text: str | Column, min_words: int = MIN_WORDS) -> Column:
     @F.arrow_udf("array<struct<start:int,end:int,digest:binary>>")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.binary())])
-        for batch in batches:
+        for batch in slices(batches):
             starts, ends, hashes, offsets = [], [], [], [0]
             for text in batch:
                 at = 0
@@ -52,7 +53,7 @@ def without_lines(text: str | Column, spans: str | Column) -> Column:
 
     @F.arrow_udf("string")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, found in batches:
+        for texts, found in slices(batches):
             yield pa.array([_cut(t.as_py(), s.as_py()) for t, s in zip(texts, found)], pa.string())
 
     return cut(text, spans)

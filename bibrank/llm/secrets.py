@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bibrank.llm.text import slices
+
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
 )
@@ -186,7 +188,7 @@ def fit(docs: DataFrame, text_col: str = "text", sample_texts: int = SAMPLE_TEXT
 
     @F.arrow_udf("array<string>")
     def examples(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array([list(_examples(text.as_py())) for text in batch], pa.list_(pa.string()))
 
     counted = sample.select(F.explode(examples(text_col)).alias("example")).groupBy("example").agg(F.count("*").alias("times"))
@@ -224,7 +226,7 @@ def find_secrets(field: Field, docs: DataFrame, text: str | Column) -> Column:
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         field = shared.value
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in slices(batches):
             found = (scan(text.as_py() or "", field) for text in batch)
             yield pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, b, k in spans] for spans in found], kind)
 
@@ -236,7 +238,7 @@ def masked(text: str | Column, spans: str | Column, mask: str = "[secret]") -> C
 
     @F.arrow_udf("string")
     def cover(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, found in batches:
+        for texts, found in slices(batches):
             yield pa.array([_cover(t.as_py(), s.as_py() or [], mask) for t, s in zip(texts, found)], pa.string())
 
     return cover(text, spans)

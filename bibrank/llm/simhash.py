@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bibrank.llm.text import slices
 from bibrank.operators.components import smallest_reachable
 from bibrank.session import saved
 
@@ -63,7 +64,7 @@ def fingerprint(text: str | Column, size: int = SHINGLE) -> Column:
 
     @F.arrow_udf("long")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             found = np.fromiter((simhash(shingle_hashes(t.as_py(), size)) for t in batch), np.uint64, len(batch))
             yield pa.array(found.view(np.int64))
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +12,19 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Rows that a Python task works on at a time; Spark's own batches hold up to 64 MB of text.
+SLICE_ROWS = 256
+
+
+def slices(batches: Iterator[pa.Array | tuple[pa.Array, ...]]) -> Iterator[pa.Array | tuple[pa.Array, ...]]:
+    """The same rows in slices of ``SLICE_ROWS``, so that only a slice's results are in memory."""
+    for batch in batches:
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        for start in range(0, len(columns[0]), SLICE_ROWS):
+            part = tuple(column.slice(start, SLICE_ROWS) for column in columns)
+            yield part if isinstance(batch, tuple) else part[0]
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from bibrank.llm.text import slices
+
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
@@ -59,13 +61,13 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = _encoding(ranks.value, pattern).encode_to_numpy
-            for batch in batches:
+            for batch in slices(batches):
                 parts, ends = [np.empty(0, np.uint32)], [0]
                 for text in batch:
                     found = [encode(s, disallowed_special=()) for s in segments(text.as_py() or "")]
                     parts += found
                     ends.append(ends[-1] + sum(map(len, found)))
-                values = np.concatenate(parts).astype(np.int32)
+                values = np.concatenate(parts).view(np.int32)
                 yield pa.ListArray.from_arrays(np.array(ends, np.int32), pa.array(values))
 
         return ids(text)
@@ -77,7 +79,7 @@ class Tokenizer:
         @F.arrow_udf("binary")
         def raw(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decode = _encoding(ranks.value, pattern).decode_bytes
-            for batch in batches:
+            for batch in slices(batches):
                 yield pa.array([decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in batch], pa.binary())
 
         return raw(ids)
