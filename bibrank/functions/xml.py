@@ -97,3 +97,8 @@ def record_key(xml="xml") -> Column:
 def modified_date(xml="xml") -> Column:
     """The ``mdate`` attribute as a date; null when absent or not a ``yyyy-MM-dd`` date."""
     return F.try_to_date(attribute("mdate", xml), "yyyy-MM-dd")
+
+
+def publication_year(xml="xml") -> Column:
+    """The number in the first ``<year>`` element of four ASCII digits, or null."""
+    return F.nullif(F.regexp_extract(_col(xml), "<year>([0-9]{4})</year>", 1), F.lit("")).cast("int")

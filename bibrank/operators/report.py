@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bibrank.functions.text import rank_line
 from bibrank.operators.joins import bounded_broadcast
+from bibrank.session import checkpointed
 
 # Ranks are compared rounded to this many decimals when ordering a report, so that
 # values differing only by floating-point noise are ordered by name.
@@ -73,8 +74,8 @@ def number_rows(
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    sorted_rows = checkpointed(sorted_rows)
     grp = [group] if group else []
     counts = sorted_rows.groupBy("_part", *grp).agg(
         F.count("*").alias("_n"), F.min("_seq").alias("_first")
@@ -116,13 +117,14 @@ def format_rank_lines(ranks: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write ``(position, line)`` as one headerless text file in position order, replacing ``folder``.
 
-    The sort is range-partitioned across the cluster; only the final concatenation of
-    the already ordered partitions runs as one writer, which a single file requires.
+    A single file has a single writer, which also sorts: it holds one line per ranked
+    node, and the sort spills to disk.
     """
     (
-        lines.orderBy("position")
+        lines.select("position", "line")
+        .repartition(1)
+        .sortWithinPartitions("position")
         .select("line")
-        .coalesce(1)
         .write.mode("overwrite")
         .option("lineSep", "\n")
         .text(folder)

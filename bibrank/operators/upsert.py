@@ -3,20 +3,26 @@
 Snapshot dumps re-issue records: the same key appears again, identical or with a
 newer modification date.  :func:`latest_by_key` picks the current row of each key;
 :class:`KeyedTable` keeps such a result on storage and merges later batches into it
-with plain Parquet writes: every merge writes a new version next to the old ones,
-and a small version log names the current one.  Nothing written earlier is removed,
-so a merge that fails half-way leaves the previous version current.
+with plain Parquet writes.  The table is split by a hash of its key, a merge rewrites only
+the parts that it touches, each write goes to a folder of its own, and a small log then names
+the folder that holds each part.  A merge that stops half-way leaves a folder that the log
+never names, and the next attempt is free to run.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibrank.functions import xml as fx
+from bibrank.session import path_exists, saved
 
 LATEST_COLUMNS = ["record_id", "rec_key", "mdate", "record_type", "xml"]
+# Parts of a keyed table; a merge rewrites those that its keys fall into.
+PARTS = 16
 # Stands in for a missing load time, so that any known time wins a tie over it.
 _EARLIEST = "0001-01-01 00:00:00"
 
@@ -36,66 +42,91 @@ def with_version_fields(records: DataFrame) -> DataFrame:
 def latest_by_key(versions: DataFrame) -> DataFrame:
     """One row per ``rec_key``: latest ``mdate``, then later ``loaded_at`` (null earliest), then larger ``record_id``.
 
-    A ``max_by`` aggregation: partial maxima are taken map-side, so a key with many
-    copies sends one row per partition through the shuffle.
+    Winners are chosen from the short columns alone; their text is fetched by record id.
     """
     order = F.struct(
         F.col("mdate"),
         F.coalesce(F.col("loaded_at"), F.to_timestamp(F.lit(_EARLIEST))),
         F.col("record_id"),
     )
-    row = F.struct(*[F.col(c) for c in ["record_id", "mdate", "loaded_at", "record_type", "xml"]])
-    return (
-        versions.groupBy("rec_key")
-        .agg(F.max_by(row, order).alias("w"))
-        .select("w.record_id", "rec_key", "w.mdate", "w.loaded_at", "w.record_type", "w.xml")
-    )
+    winners = versions.groupBy("rec_key").agg(F.max(order).alias("best")).select("rec_key", F.col("best.record_id"))
+    rows = versions.join(winners, ["record_id", "rec_key"], "left_semi")
+    return rows.select("record_id", "rec_key", "mdate", "loaded_at", "record_type", "xml").dropDuplicates(["rec_key"])
 
 
-class KeyedTable:
-    """A Parquet table at ``path`` holding one row per key, updated by whole-version writes."""
+class FolderLog:
+    """Which folder holds the current rows of each numbered part of a table at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.log = f"{self.path}/_versions"
-        self.data = f"{self.path}/data"
-
-    def current_version(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self.log).agg(F.max("version").alias("v")).first()
-        except AnalysisException:
-            return None
-        return None if row is None or row["v"] is None else int(row["v"])
+        self.spark, self.root = spark, path.rstrip("/")
+        self.log = f"{self.root}/_log"
+
+    def current(self) -> dict[int, str]:
+        """Part number to folder; parts without rows are left out."""
+        if not path_exists(self.spark, self.log):
+            return {}
+        entries = self.spark.read.schema("entry long, part long, folder string").parquet(self.log)
+        latest = entries.groupBy("part").agg(F.max(F.struct("entry", "folder"))["folder"].alias("folder")).collect()
+        return {row["part"]: row["folder"] for row in latest if row["folder"]}
+
+    def new_folder(self) -> str:
+        return f"{self.root}/data/{uuid.uuid4().hex}"
+
+    def record(self, folders: dict[int, str | None]) -> None:
+        entry = 0
+        if path_exists(self.spark, self.log):
+            entry = (self.spark.read.parquet(self.log).agg(F.max("entry")).first()[0] or 0) + 1
+        rows = [(entry, part, folder) for part, folder in folders.items()]
+        self.spark.createDataFrame(rows, "entry long, part long, folder string").coalesce(1).write.mode("append").parquet(self.log)
+
+    def read(self) -> DataFrame | None:
+        """The rows of all parts, or None if there are none."""
+        folders = sorted(self.current().values())
+        return self.spark.read.parquet(*folders) if folders else None
+
+
+class KeyedTable:
+    """A Parquet table at ``path`` holding one row per key, of which merges rewrite only touched parts."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("rec_key",), parts: int = PARTS):
+        self.spark, self.keys, self.parts = spark, list(keys), parts
+        self.folders = FolderLog(spark, path)
 
     def read(self) -> DataFrame | None:
         """The current rows, or None before the first write."""
-        version = self.current_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.data}/version={version}")
-
-    def write(self, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version and make it current; returns the version number."""
-        version = (self.current_version() or 0) + 1
-        rows.write.mode("errorifexists").parquet(f"{self.data}/version={version}")
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self.log)
-        return version
+        return self.folders.read()
+
+    def write(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._replace(rows, range(self.parts))
+
+    def merge(self, batch: DataFrame, settle: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add ``batch``, whose rows replace stored rows of the same key.
+
+        With ``settle``, stored and new rows of the touched parts compete instead: it
+        returns the rows to keep.
+        """
+        batch = saved(batch, "merge-batch")
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts))
+        touched = [row[0] for row in batch.select(part).distinct().collect()]
+        stored = [folder for number, folder in self.folders.current().items() if number in touched]
+        rows = batch
+        if stored:
+            old = self.spark.read.parquet(*stored)
+            rows = (old if settle else old.join(batch, self.keys, "left_anti")).unionByName(batch)
+        self._replace(settle(rows) if settle else rows, touched)
 
     def merge_latest(self, versions: DataFrame) -> DataFrame:
-        """Merge candidate rows into the table, keeping per key the row :func:`latest_by_key` picks.
+        """Merge candidate rows, keeping per key the row that :func:`latest_by_key` picks; returns the table.
 
-        Keys the batch does not touch are copied unchanged; for touched keys the
-        stored row competes with the new ones, so a late loser never replaces a winner
-        and merging the same batch again changes nothing.
+        A late loser never replaces a winner, and merging the same batch again changes nothing.
         """
-        current = self.read()
-        if current is None:
-            merged = latest_by_key(versions)
-        else:
-            touched = versions.select("rec_key").distinct()
-            kept = current.join(touched, "rec_key", "left_anti")
-            contest = current.join(touched, "rec_key", "left_semi").unionByName(versions)
-            merged = kept.unionByName(latest_by_key(contest))
-        self.write(merged)
+        self.merge(latest_by_key(versions), latest_by_key)
         return self.read()
+
+    def _replace(self, rows: DataFrame, parts: Sequence[int]) -> None:
+        folder = self.folders.new_folder()
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts))
+        rows.withColumn("_part", part).write.partitionBy("_part").parquet(folder)
+        places = {number: f"{folder}/_part={number}" for number in parts}
+        self.folders.record({n: place if path_exists(self.spark, place) else None for n, place in places.items()})

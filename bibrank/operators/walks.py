@@ -1,85 +1,55 @@
 """Rank estimates from random walks, for graphs too large for many full rounds.
 
-The ranking's fixed point ``r = (1 - d) + d * M r`` (M spreading a node's rank
-evenly over its out-edges) equals ``(1 - d)`` times the expected number of visits
-to a node, its own start included, by a walk started at every node that, at each
-step, stops with probability ``1 - d`` or at a node without out-edges, and otherwise
-follows a uniformly chosen out-edge.  ``walks`` walkers start at each node; the
-estimate for v is ``(1 - d) * (1 + visits(v) / walks)``, with visits counted after at
-least one step.  Only nodes with an in-edge are ranked, since a node nobody links to
-gets no rank.  The error shrinks like ``1 / sqrt(walks)``.
-
-Walkers are rows.  Each step joins them with the edges on (node, chosen edge
-index): the edge index is drawn per walker, so a hub's edges are never gathered
-for one walker.  The loop ends when no walker is left, which happens after a few
-multiples of ``1 / (1 - d)`` steps.
+The ranking's fixed point ``r = (1 - d) + d * M r`` (M spreading a node's rank evenly over
+its out-edges) equals ``(1 - d)`` times the expected number of visits to a node by walks
+started at every ranked node, when each step stops with probability ``1 - d`` and otherwise
+follows a uniformly chosen out-edge.
+
+Nodes that lose their rank are taken out first: those that no chain of links from a cycle
+reaches.  The others keep their original out-degrees.  Walkers are not rows.  Each node holds a
+number of them, and a step sends an edge its share, rounded up or down at random so that it is
+right on average.  A step thus costs as much as the edges that still carry walkers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibrank.operators.graph import graph_nodes
-from bibrank.session import checkpoint_dir
+from bibrank.session import checkpointed, saved
 
-WALKS_PER_NODE = 200
+WALKS_PER_NODE = 1000
 DAMPING = 0.85
 
 
+def lasting_nodes(edges: DataFrame) -> DataFrame:
+    """``(node)``: the nodes that keep a rank however many rounds are run."""
+    linked = saved(edges.select(F.col("dst").alias("node")).distinct(), "lasting-nodes")
+    while True:
+        from_linked = edges.join(linked.withColumnRenamed("node", "src"), "src", "left_semi")
+        still = saved(from_linked.select(F.col("dst").alias("node")).distinct(), "lasting-nodes")
+        if still.count() == linked.count():
+            return still
+        linked = still
+
+
 def sampled_pagerank(
     edges: DataFrame, walks: int = WALKS_PER_NODE, damping: float = DAMPING, seed: int = 17
 ) -> DataFrame:
-    """``(node, rank)``: walk-based estimates of the ranking's fixed point."""
+    """``(node, rank)``: walk-based estimates of the ranking's fixed point, for the nodes that keep a rank."""
     d = float(damping)
-    if not 0.0 <= d <= 1.0:
-        raise ValueError(f"damping must lie in [0, 1], got {damping}")
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    # Each out-edge gets an index 0..deg-1 within its source; a walker draws an index.
-    by_src = Window.partitionBy("src").orderBy("dst")
-    indexed = edges.select(
-        "src",
-        "dst",
-        (F.row_number().over(by_src) - 1).alias("idx"),
-        F.count("*").over(Window.partitionBy("src")).alias("deg"),
-    ).persist()
-    degrees = indexed.select("src", "deg").distinct()
-    walkers = graph_nodes(edges).select(
-        F.col("node"), F.explode(F.sequence(F.lit(1), F.lit(int(walks)))).alias("walker")
-    )
-    visits = []
+    if not 0.0 <= d < 1.0:
+        raise ValueError(f"damping must lie in [0, 1), got {damping}")
+    degrees = edges.groupBy("src").agg(F.count("*").alias("degree"))
+    nodes = lasting_nodes(edges)
+    kept = saved(edges.join(degrees, "src").join(nodes.withColumnRenamed("node", "src"), "src", "left_semi"), "walk-edges")
+    standing = nodes.withColumn("walkers", F.lit(int(walks)).cast("long"))
+    visits = standing
     step = 0
-    try:
-        while True:
-            step += 1
-            moving = (
-                walkers.join(degrees, walkers.node == degrees.src)
-                .where(F.rand(seed + step) < F.lit(d))
-                .select(
-                    "walker",
-                    "src",
-                    F.floor(F.rand(seed + 7919 * step) * F.col("deg")).cast("int").alias("idx"),
-                )
-            )
-            walkers = (
-                moving.join(indexed.select("src", "idx", "dst"), ["src", "idx"])
-                .select(F.col("dst").alias("node"), "walker")
-                .checkpoint(eager=True)
-            )
-            if walkers.isEmpty():
-                break
-            visits.append(walkers.groupBy("node").agg(F.count("*").alias("n")))
-        linked = edges.select(F.col("dst").alias("node")).distinct()
-        if visits:
-            total = visits[0]
-            for v in visits[1:]:
-                total = total.unionByName(v)
-            counted = total.groupBy("node").agg(F.sum("n").alias("n"))
-            linked = linked.join(counted, "node", "left")
-        else:
-            linked = linked.withColumn("n", F.lit(0))
-        share = F.coalesce(F.col("n"), F.lit(0)) / F.lit(float(walks))
-        return linked.select("node", (F.lit(1.0 - d) * (F.lit(1.0) + share)).alias("rank"))
-    finally:
-        indexed.unpersist()
+    while not standing.isEmpty():
+        step += 1
+        share = F.floor(F.col("walkers") * F.lit(d) / F.col("degree") + F.rand(seed + step)).cast("long")
+        sent = kept.join(standing.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), share.alias("walkers"))
+        standing = checkpointed(sent.where(F.col("walkers") > 0).groupBy("node").agg(F.sum("walkers").alias("walkers")))
+        visits = checkpointed(visits.unionByName(standing).groupBy("node").agg(F.sum("walkers").alias("walkers")))
+    return visits.select("node", (F.lit(1.0 - d) * F.col("walkers") / F.lit(float(walks))).alias("rank"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bibrank.operators import approx, components, extract, graph, rank, report, stats, walks
 from bibrank.plans import jobs
 from bibrank.operators.upsert import LATEST_COLUMNS, KeyedTable, with_version_fields
-from bibrank.session import output_dir
+from bibrank.session import checkpointed, output_dir
 from bibrank.sources import dump_scan, roster, tables
 from bibrank.streaming import jobs as streaming
 
@@ -33,7 +33,7 @@ def _contributing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """The graph's edge set, checkpointed for the jobs that read it more than once."""
-    return graph.build_graph(_contributing(spark, base_dir)).checkpoint(eager=True)
+    return checkpointed(graph.build_graph(_contributing(spark, base_dir)))
 
 
 def _saved_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,8 +90,8 @@ def filter_rostered_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_missing_venue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contributing records; the rostered records without a venue are written as a separate report."""
     rostered = extract.rostered_records(_publications(spark, base_dir), _aliases(spark, base_dir))
-    kept, rejected = extract.split_missing_venue(rostered.checkpoint(eager=True))
-    jobs.write_rejected(rejected, output_dir(spark, "missing-venue"))
+    kept, rejected = checkpointed(extract.split_missing_venue(rostered))
+    jobs.write_rejected(rejected, output_dir(spark, "missing-venue", base_dir))
     return kept
 
 
@@ -157,7 +157,7 @@ def resume_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Finish the saved run; progress is appended under a fresh state folder as rounds complete."""
     state = tables.rank_state(spark, base_dir)
     return rank.resume_pagerank(
-        _edges(spark, base_dir), state, state_path=output_dir(spark, "rank-state")
+        _edges(spark, base_dir), state, state_path=output_dir(spark, "rank-state", base_dir)
     )
 
 
@@ -201,7 +201,7 @@ def format_rank_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_ranked_tsv(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = output_dir(spark, "ranked-tsv")
+    folder = output_dir(spark, "ranked-tsv", base_dir)
     return report.write_ranked_tsv(tables.rank_state(spark, base_dir), folder)
 
 
@@ -209,15 +209,15 @@ def rank_records(spark: SparkSession, base_dir: str) -> DataFrame:
     result = jobs.rank_records(
         tables.pub_records(spark, base_dir),
         tables.roster_lines(spark, base_dir),
-        out_dir=output_dir(spark, "rank-records"),
+        out_dir=output_dir(spark, "rank-records", base_dir),
     )
     return result.report
 
 
 def write_rank_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    aliases = _aliases(spark, base_dir).checkpoint(eager=True)
-    ranked = report.ranked_report(_pagerank(spark, base_dir), aliases).checkpoint(eager=True)
-    return report.write_rank_report(ranked, output_dir(spark, "rank-report"))
+    aliases = checkpointed(_aliases(spark, base_dir))
+    ranked = checkpointed(report.ranked_report(_pagerank(spark, base_dir), aliases))
+    return report.write_rank_report(ranked, output_dir(spark, "rank-report", base_dir))
 
 
 # Raw dump files
@@ -238,18 +238,26 @@ def scan_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_dump_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scan the dump files into a records table keyed by (path, end_offset); reruns add nothing."""
     scanned = dump_scan.keyed_records(dump_scan.scan_tagged_records(tables.dump_lines(spark, base_dir)))
-    return jobs.append_new_records(scanned, output_dir(spark, "records"))
+    return jobs.append_new_records(scanned, output_dir(spark, "records", base_dir))
 
 
 def rank_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     result = jobs.rank_corpus(
         tables.dump_lines(spark, base_dir),
         tables.roster_lines(spark, base_dir),
-        out_dir=output_dir(spark, "rank-corpus"),
+        out_dir=output_dir(spark, "rank-corpus", base_dir),
     )
     return result.report
 
 
+def rank_changes_between_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.rank_changes(tables.pub_records(spark, base_dir), tables.roster_lines(spark, base_dir))
+
+
+def venue_rank_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.venue_ranks_by_year(tables.pub_records(spark, base_dir), tables.roster_lines(spark, base_dir))
+
+
 # Counts and checks
 
 
@@ -304,7 +312,7 @@ def coauthor_pair_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def author_ranks_with_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The author ranking with each person's publication count and co-author out-degree."""
-    aliases = _aliases(spark, base_dir).checkpoint(eager=True)
+    aliases = checkpointed(_aliases(spark, base_dir))
     pubs = _publications(spark, base_dir)
     contrib = extract.contributing_records(tables.pub_records(spark, base_dir), aliases)
     authors = report.author_ranks(_pagerank(spark, base_dir), aliases)
@@ -330,13 +338,14 @@ def author_ranks_with_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_records_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge all records into a keyed table of current records; returns the table's rows."""
-    table = KeyedTable(spark, output_dir(spark, "latest-records"))
+    table = KeyedTable(spark, output_dir(spark, "latest-records", base_dir))
     merged = table.merge_latest(with_version_fields(tables.pub_records(spark, base_dir)))
     return merged.select(*LATEST_COLUMNS)
 
 
 def _record_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streaming.record_stream(spark, base_dir, file_glob=f"{tables.PUB_RECORDS}.parquet")
+    # A pattern, since the table may be one file or a folder of part files.
+    return streaming.record_stream(spark, tables.table_path(base_dir, tables.PUB_RECORDS)[:-1] + "[t]")
 
 
 def _stream_result(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -345,7 +354,7 @@ def _stream_result(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 
 def stream_venue_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = output_dir(spark, "stream-venue-counts")
+    out = output_dir(spark, "stream-venue-counts", base_dir)
     streaming.run(
         streaming.venue_record_counts(_record_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint")
     )
@@ -353,7 +362,7 @@ def stream_venue_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_daily_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = output_dir(spark, "stream-daily-counts")
+    out = output_dir(spark, "stream-daily-counts", base_dir)
     streaming.run(
         streaming.daily_load_counts(
             _record_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint", _session_zone(spark)
@@ -363,15 +372,15 @@ def stream_daily_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_latest_records_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = output_dir(spark, "stream-latest")
+    out = output_dir(spark, "stream-latest", base_dir)
     streaming.run(streaming.latest_records(_record_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint"))
     schema = "record_id long, rec_key string, mdate date, record_type string, xml string"
     return _stream_result(spark, f"{out}/table", schema + ", loaded_at timestamp").select(*LATEST_COLUMNS)
 
 
 def stream_graph_edges(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = output_dir(spark, "stream-edges")
-    aliases = _aliases(spark, base_dir).checkpoint(eager=True)
+    out = output_dir(spark, "stream-edges", base_dir)
+    aliases = checkpointed(_aliases(spark, base_dir))
     streaming.run(
         streaming.graph_edges(_record_stream(spark, base_dir), aliases, f"{out}/table", f"{out}/checkpoint")
     )
@@ -379,8 +388,8 @@ def stream_graph_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_rank_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = output_dir(spark, "stream-ranks")
-    aliases = _aliases(spark, base_dir).checkpoint(eager=True)
+    out = output_dir(spark, "stream-ranks", base_dir)
+    aliases = checkpointed(_aliases(spark, base_dir))
     streaming.run(
         streaming.rank_refresh(
             _record_stream(spark, base_dir), aliases, f"{out}/edges", f"{out}/ranking", f"{out}/checkpoint"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -46,11 +47,26 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for a job's written results when the caller names none.
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and cut off from its plan by a reliable checkpoint."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
-    ``bibrank.output.dir`` names the parent when set; otherwise a uniquely named
-    folder under the checkpoint folder is used, so the result is on shared storage.
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder for a job's written results when the caller names none.
+
+    Under ``bibrank.output.dir``, when set, every run of a job on the same ``source``
+    folder gets the same place, so that reruns find earlier tables and stream progress.
+    Otherwise each run gets a new folder in the checkpoint folder.
     """
-    parent = spark.conf.get(OUTPUT_CONF, None) or checkpoint_dir(spark)
-    return f"{parent.rstrip('/')}/bibrank-{job}-{uuid.uuid4().hex[:12]}"
+    parent = spark.conf.get(OUTPUT_CONF, None)
+    if parent:
+        return f"{parent.rstrip('/')}/{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/bibrank-{job}-{uuid.uuid4().hex[:12]}"

@@ -12,8 +12,11 @@ systems, so local paths and cluster file systems with a pyarrow driver both work
 
 from __future__ import annotations
 
+import json
 import sys
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -72,7 +75,7 @@ class ByteRange(InputPartition):
 
 class DumpLinesReader(DataSourceReader):
     def __init__(self, options):
-        self.paths = [p for p in options["path"].split(",") if p]
+        self.paths = json.loads(options["paths"])
         self.split = int(options.get("splitBytes", SPLIT_BYTES))
 
     def partitions(self):
@@ -86,54 +89,36 @@ class DumpLinesReader(DataSourceReader):
 
     def read(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
         filesystem, inner = _filesystem(partition.path)
-        paths, offsets, lines = [], [], []
         with filesystem.open_input_file(inner) as fh:
-            pos = partition.start
-            if pos > 0:
-                # Skip the line that began in the previous range.
-                fh.seek(pos - 1)
-                pos = pos - 1
-            fh.seek(pos)
-            buf = b""
-            skipping = partition.start > 0
-            line_start = pos
-            while True:
+            # Start one byte early: a line belongs to the range if a line break stands before it.
+            start = max(0, partition.start - 1)
+            fh.seek(start)
+            held, skipping = b"", partition.start > 0
+            while start < partition.end:
                 block = fh.read(BLOCK_BYTES)
+                held += block
+                # Cut the block once, after its last line break; what follows waits for the next.
+                cut = held.rfind(b"\n") + 1 if block else len(held)
+                if not cut and block:
+                    continue
+                whole, held = held[:cut], held[cut:]
+                pieces = whole.removesuffix(b"\n").split(b"\n") if whole else []
+                starts = list(accumulate((len(piece) + 1 for piece in pieces), initial=start))
+                keep = range(int(skipping and bool(pieces)), bisect_left(starts, partition.end, hi=len(pieces)))
+                skipping = skipping and not pieces
+                start += len(whole)
+                for first in range(keep.start, keep.stop, BATCH_LINES):
+                    last = min(first + BATCH_LINES, keep.stop)
+                    lines = [piece.decode("utf-8", errors="replace") for piece in pieces[first:last]]
+                    yield pa.RecordBatch.from_pydict(
+                        {"path": [partition.path] * len(lines), "offset": starts[first:last], "line": lines}
+                    )
                 if not block:
                     break
-                buf += block
-                while True:
-                    cut = buf.find(b"\n")
-                    if cut < 0:
-                        break
-                    piece, buf = buf[:cut], buf[cut + 1 :]
-                    if skipping:
-                        skipping = False
-                    else:
-                        paths.append(partition.path)
-                        offsets.append(line_start)
-                        lines.append(piece.decode("utf-8", errors="replace"))
-                    line_start += cut + 1
-                    if line_start >= partition.end:
-                        buf = b""
-                        block = b""
-                        break
-                    if len(lines) >= BATCH_LINES:
-                        yield pa.RecordBatch.from_pydict({"path": paths, "offset": offsets, "line": lines})
-                        paths, offsets, lines = [], [], []
-                if line_start >= partition.end:
-                    break
-            if buf and not skipping and line_start < partition.end:
-                # Last line of a file without a final line break.
-                paths.append(partition.path)
-                offsets.append(line_start)
-                lines.append(buf.decode("utf-8", errors="replace"))
-        if lines:
-            yield pa.RecordBatch.from_pydict({"path": paths, "offset": offsets, "line": lines})
 
 
 class DumpLinesSource(DataSource):
-    """``spark.read.format("dump_lines").option("path", "a,b").load()``: lines with byte offsets."""
+    """``spark.read.format("dump_lines").option("paths", '["a", "b"]').load()``: lines with byte offsets."""
 
     @classmethod
     def name(cls):
@@ -153,8 +138,8 @@ def register(spark: SparkSession) -> None:
 def read_dump_lines(spark: SparkSession, paths: Sequence[str] | str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """``(path, offset, line)`` for every line of the files (or folders) in ``paths``."""
     register(spark)
-    joined = paths if isinstance(paths, str) else ",".join(paths)
-    return spark.read.format("dump_lines").option("path", joined).option("splitBytes", str(split_bytes)).load()
+    listed = json.dumps([paths] if isinstance(paths, str) else list(paths))
+    return spark.read.format("dump_lines").option("paths", listed).option("splitBytes", str(split_bytes)).load()
 
 
 def scan_dump_files(

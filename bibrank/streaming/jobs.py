@@ -9,9 +9,9 @@ micro-batches as the source limits allow, and stops.
 * venue counts and daily load counts are stateful aggregations in update mode; each
   micro-batch's changed groups are merged into a keyed sink table;
 * the latest record per key is merged with :class:`~bibrank.operators.upsert.KeyedTable`;
-* the edge set grows by the new edges of each micro-batch (an anti-join against the
-  sink makes a replayed batch add nothing), and the ranking is recomputed from
-  round 0 over the whole edge set after new edges arrive.
+* the edge set grows by the new edges of each micro-batch, in a folder per batch that a
+  replayed batch replaces, and the ranking is recomputed from round 0 over the whole
+  edge set after new edges arrive.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from pyspark.sql.types import (
 
 from bibrank.functions import xml as fx
 from bibrank.operators import extract, graph, rank, report
-from bibrank.operators.upsert import KeyedTable, latest_by_key, with_version_fields
+from bibrank.operators.upsert import FolderLog, KeyedTable, latest_by_key, with_version_fields
 
+# Files that one micro-batch takes, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 256
 RECORD_SCHEMA = StructType(
     [
         StructField("record_id", LongType()),
@@ -44,30 +46,21 @@ RECORD_SCHEMA = StructType(
 
 
 def record_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Records arriving as Parquet files in ``folder`` (only names matching ``file_glob`` when given)."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    """Records arriving as Parquet files: ``path`` is a folder, or a pattern of files and folders of files."""
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
-def _counts_table(spark: SparkSession, path: str, keys: list[str]):
-    table = KeyedTable(spark, path)
+def _merge_counts(spark: SparkSession, path: str, keys: list[str]):
+    table = KeyedTable(spark, path, keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # In update mode a batch holds the new running totals of the groups it changed.
-        current = table.read()
-        if current is None:
-            table.write(batch)
-            return
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        table.write(kept.unionByName(batch))
+        table.merge(batch)
 
-    return table, merge
+    return merge
 
 
 def _start(stream_df: DataFrame, checkpoint: str, batch_fn, mode: str = "update") -> StreamingQuery:
@@ -89,8 +82,7 @@ def venue_record_counts(records: DataFrame, sink: str, checkpoint: str) -> Strea
         .groupBy("venue")
         .agg(F.count("*").alias("records"))
     )
-    _, merge = _counts_table(records.sparkSession, sink, ["venue"])
-    return _start(counts, checkpoint, merge)
+    return _start(counts, checkpoint, _merge_counts(records.sparkSession, sink, ["venue"]))
 
 
 def daily_load_counts(records: DataFrame, sink: str, checkpoint: str, session_time_zone: str = "UTC") -> StreamingQuery:
@@ -105,8 +97,7 @@ def daily_load_counts(records: DataFrame, sink: str, checkpoint: str, session_ti
         .groupBy(F.to_date(utc).alias("load_date"), "record_type")
         .agg(F.count("*").alias("rows"))
     )
-    _, merge = _counts_table(records.sparkSession, sink, ["load_date", "record_type"])
-    return _start(counts, checkpoint, merge)
+    return _start(counts, checkpoint, _merge_counts(records.sparkSession, sink, ["load_date", "record_type"]))
 
 
 def latest_records(records: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -120,21 +111,23 @@ def latest_records(records: DataFrame, sink: str, checkpoint: str) -> StreamingQ
 
 
 class EdgeTable:
-    """The graph's edge set on storage, growing by the new edges of each batch."""
+    """The graph's edge set on storage: one folder of new edges per batch."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path)
-
-    def add(self, edges: DataFrame) -> None:
-        current = self.table.read()
-        if current is None:
-            self.table.write(edges.distinct())
-            return
-        new = edges.distinct().join(current, ["src", "dst"], "left_anti")
-        self.table.write(current.unionByName(new))
+        self.spark, self.folders = spark, FolderLog(spark, path)
+
+    def add(self, edges: DataFrame, batch_id: int) -> None:
+        """Write the edges that no other batch has; a batch that comes again replaces its own."""
+        others = [folder for batch, folder in self.folders.current().items() if batch != batch_id]
+        new = edges.distinct()
+        if others:
+            new = new.join(self.spark.read.parquet(*others), ["src", "dst"], "left_anti")
+        folder = self.folders.new_folder()
+        new.write.parquet(folder)
+        self.folders.record({batch_id: folder})
 
     def read(self) -> DataFrame | None:
-        return self.table.read()
+        return self.folders.read()
 
 
 def graph_edges(records: DataFrame, aliases: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -142,7 +135,7 @@ def graph_edges(records: DataFrame, aliases: DataFrame, sink: str, checkpoint: s
     edges = EdgeTable(records.sparkSession, sink)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        edges.add(graph.build_graph(extract.contributing_records(batch, aliases)))
+        edges.add(graph.build_graph(extract.contributing_records(batch, aliases)), batch_id)
 
     return _start(records, checkpoint, add, mode="append")
 
@@ -157,10 +150,10 @@ def rank_refresh(
 ) -> StreamingQuery:
     """Grow the edge set and recompute the author and venue ranking from round 0 after each batch."""
     edges = EdgeTable(records.sparkSession, edge_sink)
-    ranking = KeyedTable(records.sparkSession, ranking_sink)
+    ranking = KeyedTable(records.sparkSession, ranking_sink, ["node"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        edges.add(graph.build_graph(extract.contributing_records(batch, aliases)))
+        edges.add(graph.build_graph(extract.contributing_records(batch, aliases)), batch_id)
         current = edges.read()
         ranks = rank.pagerank(current, rounds=rounds)
         ranking.write(report.ranked_report(ranks, aliases))
