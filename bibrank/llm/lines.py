@@ -83,7 +83,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "line-digests",
     )
     place = F.struct("id", "copy", "start")
-    firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times")).where(F.col("times") > 1)
+    counted = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times"))
+    # A table of its own, so that the planner can split a very common line's rows over tasks.
+    firsts = saved(counted.where(F.col("times") > 1).select("digest", "first"), "repeated-lines")
     repeats = lines.join(firsts, "digest").where(~place.eqNullSafe(F.col("first")))
     removed = repeats.groupBy(F.col("id").alias("of"), F.col("copy").alias("of_copy")).agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")
