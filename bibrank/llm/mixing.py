@@ -56,17 +56,18 @@ def cycle_weights(sources: DataFrame, source_col: str, weights: tuple[float, ...
     return numbered.withColumn("weight", F.get(F.array(*[F.lit(float(w)) for w in weights]), turn)).drop("position")
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...], max_epochs: float = MAX_EPOCHS, seed: int = 0,
-        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``(id, size, source_size, target, taken)`` per document: words it has and words the mix takes of it.
+def _draw(seed: int, id_: Column, text: Column) -> Column:
+    return F.xxhash64(F.lit(seed), id_, F.xxhash64(text))
 
-    ``weights`` go to the sources as in :func:`cycle_weights`; a null source is a source.
-    Repeated rows are documents of their own.  The result depends only on the rows and the seed.
-    """
+
+def _takes(
+    docs: DataFrame, weights: tuple[float, ...], max_epochs: float, seed: int, id_col: str, text_col: str, source_col: str
+) -> DataFrame:
+    """What :func:`mix` returns, with each row's source as ``name`` and its ``draw``."""
     sized = saved(
         docs.select(
             F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
-            F.xxhash64(F.lit(seed), F.col(id_col), F.xxhash64(text_col)).alias("draw"),
+            _draw(seed, F.col(id_col), F.col(text_col)).alias("draw"),
         ).withColumn("range", F.pmod(F.shiftright("draw", 20), F.lit(RANGES))),
         "mix-sizes",
     )
@@ -91,5 +92,30 @@ def mix(docs: DataFrame, weights: tuple[float, ...], max_epochs: float = MAX_EPO
     at_cut = planned.where(cut).withColumn("left", F.col("left") - F.coalesce(F.sum("size").over(in_order), F.lit(0)))
     extra = F.greatest(F.lit(0), F.least("size", "left"))
     return planned.where(~cut).unionByName(at_cut).select(
-        "id", "size", "source_size", "target", (F.col("whole") * F.col("size") + extra).cast("bigint").alias("taken")
+        "id", "size", "source_size", "target", (F.col("whole") * F.col("size") + extra).cast("bigint").alias("taken"), "name", "draw"
     )
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...], max_epochs: float = MAX_EPOCHS, seed: int = 0,
+        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``(id, size, source_size, target, taken)`` per document: words it has and words the mix takes of it.
+
+    ``weights`` go to the sources as in :func:`cycle_weights`; a null source is a source.
+    Repeated rows are documents of their own.  The result depends only on the rows and the seed.
+    """
+    return _takes(docs, weights, max_epochs, seed, id_col, text_col, source_col).drop("name", "draw")
+
+
+def repeat_documents(docs: DataFrame, weights: tuple[float, ...], max_epochs: float = MAX_EPOCHS, seed: int = 0,
+                     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs``, each as often as :func:`mix` takes it, to the nearest whole number of times.
+
+    Rows equal in id, text and source share what is taken of them evenly.  Texts without a
+    word add nothing to a mix and are left out.
+    """
+    takes = _takes(docs, weights, max_epochs, seed, id_col, text_col, source_col)
+    share = F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int")
+    times = takes.groupBy("name", "draw").agg(share.alias("times")).where(F.col("times") > 0)
+    same = docs[source_col].eqNullSafe(times["name"]) & (_draw(seed, docs[id_col], docs[text_col]) == times["draw"])
+    row = F.struct(*[docs[name] for name in docs.columns]).alias("row")
+    return docs.join(times, same).select(row, F.explode(F.array_repeat(F.lit(0), times["times"]))).select("row.*")

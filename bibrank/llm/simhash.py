@@ -203,6 +203,21 @@ def _whole_units(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[np.n
         yield held
 
 
+def _groups(prints: DataFrame, radius: int) -> DataFrame:
+    """``(value, group, component)`` for each distinct fingerprint of ``(id, value)`` rows.
+
+    ``group`` is the smallest fingerprint reachable, ``component`` the smallest id in the group.
+    """
+    firsts = saved(prints.groupBy("value").agg(F.min("id").alias("first")), "fingerprint-firsts")
+    labels = smallest_reachable(close_links(firsts.select("value"), radius))
+    members = firsts.join(labels, firsts["value"] == labels["node"], "left").select(
+        "value", "first", F.coalesce("component", "value").alias("group")
+    )
+    # A table of its own, so that the planner can split a very large group's rows over tasks.
+    smallest = saved(members.groupBy("group").agg(F.min("first").alias("component")), "fingerprint-groups")
+    return members.join(smallest, "group").select("value", "group", "component")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE, radius: int = RADIUS
 ) -> DataFrame:
@@ -210,18 +225,35 @@ def near_duplicates(
 
     ``component`` is the smallest id reachable over links of at most ``radius`` differing
     bits.  Texts without words all have fingerprint zero and link like any others.  A row
-    with a null id gets the component of its fingerprint, which is null if no row with
-    that fingerprint has an id.
+    with a null id gets the component of its group, which is null if no row there has an id.
     """
     prints = saved(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, size).alias("value")), "fingerprints")
-    copies = prints.groupBy("value").agg(F.min("id").alias("first"))
-    firsts = saved(copies, "fingerprint-firsts")
-    links = close_links(firsts.select("value"), radius)
-    named = links.join(firsts.select(F.col("value").alias("src"), F.col("first").alias("a")), "src").join(
-        firsts.select(F.col("value").alias("dst"), F.col("first").alias("b")), "dst"
-    )
-    labels = smallest_reachable(named.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    components = firsts.join(labels, firsts["first"] == labels["node"], "left").select(
-        "value", F.coalesce("component", "first").alias("component")
+    return prints.join(_groups(prints, radius), "value").select("id", F.col("value").alias("fingerprint"), "component")
+
+
+def first_of_each_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE, radius: int = RADIUS
+) -> DataFrame:
+    """``docs`` with exactly one row of each group of near-duplicates: the one with the smallest id.
+
+    Rows without an id come last.  Of rows that share an id, one text stays, and of rows
+    equal in id and text any one.
+    """
+    prints = saved(
+        docs.select(
+            F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), fingerprint(text_col, size).alias("value")
+        ),
+        "fingerprints",
     )
-    return prints.join(components, "value").select("id", F.col("value").alias("fingerprint"), "component")
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "copy", "times")
+    of_value = prints.groupBy("value", "id", "copy").agg(F.count("*").alias("times")).groupBy("value").agg(F.min(place).alias("first"))
+    of_group = of_value.join(_groups(prints, radius), "value").groupBy("group").agg(F.min("first").alias("first"))
+    firsts = saved(of_group.select("first.*"), "group-firsts")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        same = docs[id_col].eqNullSafe(chosen["id"]) & (F.xxhash64(docs[text_col]) == chosen["copy"])
+        return docs.join(chosen, same, "left_semi")
+
+    repeated = firsts.where(F.col("times") > 1)
+    kept = rows_of(firsts.where(F.col("times") == 1))
+    return kept if repeated.isEmpty() else kept.unionByName(rows_of(repeated).dropDuplicates([id_col, text_col]))

@@ -14,15 +14,17 @@ from bibrank.session import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter are rejected."""
+    """Documents whose language can be told; texts that are null or have no letter are rejected.
+
+    Without a single labelled text there is no language to tell, and all documents stay.
+    """
     model = language.fit(docs)
-    return docs.where(language.identify(model, docs, "text")["lang"] != language.UNKNOWN)
+    return docs.where(language.identify(model, docs, "text")["lang"] != language.UNKNOWN) if model.langs else docs
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    firsts = simhash.near_duplicates(docs).where(F.col("id") == F.col("component")).select(F.col("id").alias("doc_id"))
-    return docs.join(firsts.distinct(), "doc_id", "left_semi")
+    return simhash.first_of_each_group(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +36,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, to the nearest whole number of times."""
-    times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    taken = mixing.mix(docs, queries.SOURCE_WEIGHTS).select(F.col("id").alias("doc_id"), times.alias("times"))
-    joined = docs.join(taken.where(F.col("times") > 0), "doc_id")
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    return mixing.repeat_documents(docs, queries.SOURCE_WEIGHTS)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
