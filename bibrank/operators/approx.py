@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibrank.operators.extract import name_mentions, resolve_mentions
+from bibrank.operators.extract import mark_mentions, name_mentions
+from bibrank.session import saved
 
 # Relative standard deviation of the distinct-count sketches: 0.5% keeps a 2% bound
 # at about four standard deviations.
@@ -42,17 +43,13 @@ def approx_distinct_coauthors(pubs: DataFrame, aliases: DataFrame, rsd: float =
     Names that resolve to p itself are left out; every other name string counts.
     People whose estimate is small are recounted exactly, so small answers are exact.
     """
-    mentions = name_mentions(pubs)
-    resolved = resolve_mentions(mentions, aliases)
-    people = resolved.select("record_id", F.col("canonical").alias("author")).distinct()
-    # Every name on the record with what it resolves to (null when it is not a roster spelling).
-    names = mentions.join(
-        resolved.select("record_id", "name_pos", F.col("canonical").alias("resolves_to")),
-        ["record_id", "name_pos"],
-        "left",
-    ).select("record_id", "name", "resolves_to")
+    # A narrow table of its own, so that the records' text is read once for all steps below.
+    names = saved(
+        mark_mentions(name_mentions(pubs), aliases).select("record_id", "name", "canonical"), "marked-names"
+    )
+    people = names.where(F.col("canonical").isNotNull()).select("record_id", F.col("canonical").alias("author")).distinct()
     beside = people.join(names, "record_id").where(
-        ~F.col("resolves_to").eqNullSafe(F.col("author"))
+        ~F.col("canonical").eqNullSafe(F.col("author"))
     ).select("author", "name")
     estimates = beside.groupBy("author").agg(
         F.approx_count_distinct("name", rsd).alias("estimate")

@@ -57,12 +57,18 @@ def resolve_mentions(mentions: DataFrame, aliases: DataFrame) -> DataFrame:
     """Keep mentions whose name equals a roster alias exactly and add its ``canonical`` name.
 
     The lookup is one hop and case-sensitive.  The roster is joined by broadcast when
-    its counted size allows, so the large side is never shuffled for this join.
+    its measured size allows, so the large side is never shuffled for this join.
     """
     lookup = bounded_broadcast(aliases.select(F.col("alias").alias("name"), "canonical"))
     return mentions.join(lookup, "name", "inner")
 
 
+def mark_mentions(mentions: DataFrame, aliases: DataFrame) -> DataFrame:
+    """All mentions with their ``canonical`` name, null for names that are no roster alias."""
+    lookup = bounded_broadcast(aliases.select(F.col("alias").alias("name"), "canonical"))
+    return mentions.join(lookup, "name", "left")
+
+
 def resolve_aliases(records: DataFrame, aliases: DataFrame) -> DataFrame:
     """``(record_id, name_pos, name, canonical)`` for every name occurrence that is a roster alias."""
     return resolve_mentions(name_mentions(records), aliases).select(

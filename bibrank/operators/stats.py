@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from bibrank.functions import xml as fx
 from bibrank.functions.text import name_normal_form
-from bibrank.operators.extract import name_mentions, resolve_mentions
+from bibrank.operators.extract import mark_mentions, name_mentions, resolve_mentions
 from bibrank.operators.joins import bounded_broadcast
+from bibrank.session import saved
 
 TOP_VENUES = 3
 
@@ -44,7 +45,8 @@ def author_publication_counts(pubs: DataFrame, aliases: DataFrame) -> DataFrame:
     Records count distinct publication keys, so re-issues count once; co-authors are
     distinct other roster people on any shared record, with or without a venue.
     """
-    resolved = resolved_with_keys(pubs, aliases)
+    # A narrow table of its own, so that the records' text is read once for both counts.
+    resolved = saved(resolved_with_keys(pubs, aliases), "roster-mentions")
     counts = resolved.groupBy(F.col("canonical").alias("author")).agg(
         F.count_distinct("rec_key").alias("records"),
         F.count_distinct(F.when(F.col("venue").isNotNull(), F.col("rec_key"))).alias("with_venue"),
@@ -73,20 +75,11 @@ def author_publication_counts(pubs: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def venue_author_counts(pubs: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per non-null venue: ``(venue, records, roster_authors)``, records by distinct key."""
-    records = (
-        keyed(pubs)
-        .where(F.col("venue").isNotNull())
-        .groupBy("venue")
-        .agg(F.count_distinct("rec_key").alias("records"))
-    )
-    people = (
-        resolved_with_keys(pubs, aliases)
-        .where(F.col("venue").isNotNull())
-        .groupBy("venue")
-        .agg(F.count_distinct("canonical").alias("roster_authors"))
-    )
-    return records.join(people, "venue", "left").select(
-        "venue", "records", F.coalesce("roster_authors", F.lit(0)).cast("bigint").alias("roster_authors")
+    in_venues = keyed(pubs).where(F.col("venue").isNotNull())
+    # Records without any name keep a row for their key.
+    names = in_venues.select("venue", "rec_key", F.explode_outer(fx.names("xml")).alias("name"))
+    return mark_mentions(names, aliases).groupBy("venue").agg(
+        F.count_distinct("rec_key").alias("records"), F.count_distinct("canonical").alias("roster_authors")
     )
 
 

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from bibrank.operators import extract, graph, rank
+from bibrank.operators import approx, extract, graph, joins, rank, stats
 from bibrank.sources import roster, tables
 from tests.conftest import data_dir
 
@@ -46,3 +46,22 @@ def test_a_round_does_not_move_the_edges(spark):
     # rounds add none.
     by_source = [line for line in text.splitlines() if "Exchange hashpartitioning(src" in line]
     assert by_source and all("REPARTITION_BY_NUM" in line for line in by_source)
+
+
+def test_count_reports_read_the_records_at_most_once(spark):
+    base = data_dir("sf0.01")
+    aliases = roster.load_alias_table(tables.roster_lines(spark, base))
+    pubs = extract.select_record_types(tables.pub_records(spark, base))
+    by_venue = plan_text(stats.venue_author_counts(pubs, aliases), "simple")
+    assert by_venue.count("pub_records.parquet") == 1
+    for report in (stats.author_publication_counts, approx.approx_distinct_coauthors):
+        # These read a narrow table that one pass over the records has written.
+        assert "pub_records.parquet" not in plan_text(report(pubs, aliases), "simple")
+
+
+def test_a_lookup_is_broadcast_by_its_bytes(spark):
+    few_long = spark.createDataFrame([("k", "x" * 10_000), (None, None)], "name string, canonical string")
+    for limit, marked in ((20_000, True), (5_000, False)):
+        plan = joins.bounded_broadcast(few_long, limit)._jdf.queryExecution().analyzed().toString()
+        assert ("ResolvedHint" in plan) == marked
+    assert joins.bounded_broadcast(few_long.where("false")).count() == 0
