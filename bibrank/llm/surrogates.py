@@ -1,14 +1,14 @@
 """Surrogates for personal data: the same person or number gets the same stand-in everywhere.
 
 E-mail addresses, IP addresses, numbers written like telephone, card or social-security
-numbers, and names after a title are found by pattern.  Each distinct value gets one
+numbers, and names after one or more titles are found by pattern.  Each distinct value gets one
 surrogate, drawn from a hash of a secret key, the value and an attempt number:
 
 * digits become digits in the same layout, a telephone number's country code stays, and the
   spellings of one number share its surrogate;
 * letters of an address become letters of the same script and case, on a reserved domain;
-* a title stays, given names after it get the ending of their gender, and a surname gets the
-  same surrogate with or without a given name.
+* a title stays, given names after it get the ending of the gender it shows, if any, and a
+  surname gets the same surrogate with or without a given name.
 
 A surrogate that is itself a value of the corpus, or that two values would share, is drawn
 again with the next attempt number, so different values stay different.  Only values and
@@ -28,13 +28,18 @@ from bibrank.session import saved
 # Titles that show the gender of the name behind them.
 MALE_TITLES = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Г-н", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа", "Госпожа")
+NEUTRAL_TITLES = ("Dr", "Prof", "Professor", "Doctor", "Mx")
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# International numbers in any grouping, North American ones, cards of 15 and 16 digits, social-security numbers.
 NUMBER = (
-    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+    r"(?<!\d)\+\d(?:[ ()./-]{0,2}\d){7,14}(?!\d)"
+    r"|(?<![\d.,])[2-9]\d{2}[2-9]\d{6}(?![.,]?\d)|(?<!\d)3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?!\d)"
+    r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
     r"|(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)|(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 )
-TITLE = r"(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\.? "
+TITLE = r"(?:(?:" + "|".join(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES) + r")\.? )+"
 NAME = r"(?<![\p{L}-])" + TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
 FOUND = f"{EMAIL}|{ADDRESS}|{NUMBER}|{NAME}"
 SMALL_LATIN = "abcdefghijklmnopqrstuvwxyz"
@@ -42,7 +47,7 @@ SMALL_CYRILLIC = "абвгдежзийклмнопрстуфхцчшщъыьэю
 # One syllable for each hexadecimal digit of a hash.
 LATIN = ("ba", "ce", "di", "fo", "gu", "ha", "je", "ki", "lo", "mu", "na", "pe", "ri", "so", "tu", "ve")
 CYRILLIC = ("ба", "ве", "ги", "до", "жу", "за", "ке", "ли", "мо", "ну", "па", "ре", "си", "то", "фу", "ха")
-ENDINGS = {"female": ("na", "на"), "male": ("n", "н"), "surname": ("ck", "в")}
+ENDINGS = {"female": ("na", "на"), "male": ("n", "н"), "neutral": ("l", "ль"), "surname": ("ck", "в")}
 
 
 def _parts(match: Column, place: Column) -> Column:
@@ -53,15 +58,20 @@ def _parts(match: Column, place: Column) -> Column:
         return F.struct(*[column.alias(name) for name, column in names.items()])
 
     digits = F.regexp_replace(match, r"\D", "")
-    # A telephone number is known by its last ten digits, with or without a country code.
-    number = F.when(F.length(digits) < 14, F.right(digits, F.lit(10))).otherwise(digits)
+    # A telephone number is known by its digits after the country code, unless they are too few to stay distinct.
+    national = F.regexp_replace(F.regexp_replace(match, f"^{COUNTRY}", ""), r"\D", "")
+    number = F.when(F.length(national) < 8, digits).otherwise(national)
     kind = (
         F.when(match.contains("@"), "email").when(match.rlike(f"^{ADDRESS}$"), "address").otherwise("number")
     )
     value = F.when(kind == "number", number).otherwise(F.lower(match))
     title = F.regexp_extract(match, f"^{TITLE}", 0)
     given, surname = F.split_part(F.substr(match, F.length(title) + 1), F.lit(" "), F.lit(1)), F.regexp_extract(match, r"[^ ]+$", 0)
-    gender = F.when(F.regexp_replace(title, r"\.? $", "").isin(*FEMALE_TITLES), "female").otherwise("male")
+    titles = F.split(title, r"\.? ")
+    gender = (
+        F.when(F.arrays_overlap(titles, F.array(*map(F.lit, FEMALE_TITLES))), "female")
+        .when(F.arrays_overlap(titles, F.array(*map(F.lit, MALE_TITLES))), "male").otherwise("neutral")
+    )
     full = F.length(title) + F.length(surname) < F.length(match)
     last = part(1, F.when(full, " ").otherwise(title), F.lit("surname"), F.lower(surname), surname)
     return (
