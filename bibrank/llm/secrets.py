@@ -178,9 +178,10 @@ def train(examples: list[tuple[list[list[str]], list[int], int]], steps: int = 1
 def fit(docs: DataFrame, text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> Field:
     """A field learned from about ``sample_texts`` texts, drawn by a hash of the text.
 
-    At most the ``SAMPLE_WORDS`` most frequent examples are used, each also stripped to its
-    tokens' own shapes, so that a secret can be told by its shape alone.  Without any secret
-    among them, the field tags everything as outside.
+    At most ``SAMPLE_WORDS`` distinct examples with a secret and as many without are used, drawn
+    by a hash and weighted to stand for all of their sort, so that common words never crowd out
+    secrets.  Each is also stripped to its tokens' own shapes, so that a secret can be told by
+    its shape alone.  Without any secret in the sample, the field tags everything as outside.
     """
     texts = docs.where(F.col(text_col).isNotNull())
     share = min(1.0, sample_texts / max(1, texts.count()))
@@ -192,9 +193,17 @@ def fit(docs: DataFrame, text_col: str = "text", sample_texts: int = SAMPLE_TEXT
             yield pa.array([list(_examples(text.as_py())) for text in batch], pa.list_(pa.string()))
 
     counted = sample.select(F.explode(examples(text_col)).alias("example")).groupBy("example").agg(F.count("*").alias("times"))
-    rows = counted.orderBy(F.desc("times"), "example").limit(SAMPLE_WORDS).collect()
-    found = [(*json.loads(row["example"]), row["times"]) for row in rows]
-    if not any(BEGIN in tags for _, tags, _ in found):
+    counted = counted.withColumn("secret", F.get_json_object("example", "$[1]").contains(str(BEGIN))).persist()
+    try:
+        totals = {row["secret"]: row["times"] for row in counted.groupBy("secret").agg(F.sum("times").alias("times")).collect()}
+        found = []
+        for secret, total in totals.items():
+            rows = counted.where(F.col("secret") == secret).orderBy(F.xxhash64("example"), "example").limit(SAMPLE_WORDS).collect()
+            weight = total / sum(row["times"] for row in rows)
+            found += [(*json.loads(row["example"]), row["times"] * weight) for row in rows]
+    finally:
+        counted.unpersist()
+    if True not in totals:
         return Field({}, np.array([[0.0, -np.inf, -np.inf]]), np.zeros((3, 3)))
     bare = [([[token[0]] for token in features], tags, times) for features, tags, times in found]
     return train(found + bare)
