@@ -1,6 +1,7 @@
 """Removing repeated lines across a corpus, wherever they stand.
 
-Every line of at least ``MIN_WORDS`` words is normalised (case folded, white space squeezed)
+Every line of at least ``MIN_WORDS`` words, or of ``MIN_LETTERS`` letters in scripts that put
+no blanks between words, is normalised (case folded, white space squeezed)
 and hashed.  Only hashes, ids and offsets are grouped; the earliest occurrence by document id
 and offset stays and all others go.  Each document keeps a record of the original offsets of
 what it lost.  Shorter lines stay, since equal ones are no sign of copying.
@@ -8,6 +9,7 @@ what it lost.  Shorter lines stay, since equal ones are no sign of copying.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,11 +21,20 @@ from bibrank.llm.text import slices
 from bibrank.session import saved
 
 MIN_WORDS = 5
+MIN_LETTERS = 20
+# Thai, Lao, Tibetan, Burmese, Khmer, kana, and Chinese characters.
+_UNSPACED = re.compile("[\u0e01-\u0eff\u0f40-\u0fbc\u1000-\u109f\u1780-\u17d3\u3005-\u3007\u3041-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 SPANS = "array<struct<start:int,end:int>>"
 
 
+def _long_enough(line: str, words: list[str], min_words: int) -> bool:
+    return len(words) >= min_words or (
+        len(line) >= MIN_LETTERS and not line.isascii() and len(_UNSPACED.findall(line)) >= MIN_LETTERS
+    )
+
+
 def line_digests(text: str | Column, min_words: int = MIN_WORDS) -> Column:
-    """``(start, end, digest)`` of each line with enough words, in code points without the line break."""
+    """``(start, end, digest)`` of each line with enough words or letters, in code points without the line break."""
 
     @F.arrow_udf("array<struct<start:int,end:int,digest:binary>>")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -34,7 +45,7 @@ def line_digests(text: str | Column, min_words: int = MIN_WORDS) -> Column:
                 at = 0
                 for line in (text.as_py() or "").split("\n"):
                     words = line.casefold().split()
-                    if len(words) >= min_words:
+                    if _long_enough(line, words, min_words):
                         starts.append(at)
                         ends.append(at + len(line))
                         hashes.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
