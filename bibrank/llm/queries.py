@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibrank.llm import chat, language, lines, mixing, neighbours, quality, secrets, simhash, surrogates, tokens
+from bibrank.llm import (
+    chat, language, lines, merkle, minhash, mixing, neighbours, periodic, quality, secrets, simhash, surrogates, tokens,
+)
 from bibrank.sources.tables import read_table
 
 # One query vector in so many; a quarter of the documents, by checksum, is held out.
@@ -131,3 +133,52 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's counts, whether it fails the base rules, and whether it is kept."""
     return quality.judge(documents(spark, base_dir)).withColumnRenamed("id", "doc_id")
+
+
+def checked_documents(docs: DataFrame) -> DataFrame:
+    """Whether each document, as delivered, still belongs to the manifest of the documents as recorded.
+
+    ``docs`` has the columns of ``documents`` and ``delivered_text``, the text that arrived.  Per
+    row: its digest, its source's root and the manifest's, a digest of the proof, and the root
+    that the proof gives for the delivered row.
+    """
+
+    def digest(text: str) -> Column:
+        return merkle.row_digest(["doc_id", "source", "lang", "n_chars", text])
+
+    unchanged = F.col("text").eqNullSafe(F.col("delivered_text"))
+    rows = docs.select("doc_id", "source", digest("text").alias("leaf"), F.when(~unchanged, digest("delivered_text")).alias("delivered"))
+    manifest = merkle.build(rows, group="source", order="doc_id", digest="leaf")
+    folded = merkle.folded(F.coalesce("row.delivered", "row.leaf"), "steps")
+    proved = merkle.proofs(manifest).withColumn("root", F.lit(manifest.root).cast("string")).withColumn("folded_root", folded)
+    return proved.select(
+        "row.doc_id", "row.leaf", "subroot", "root", F.sha2(merkle.siblings("steps"), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def overlapping_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents of which 85 % of the three-word shingles are the same; the first of each is kept."""
+    groups = minhash.near_duplicates(documents(spark, base_dir), size=3, percent=85)
+    return groups.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+        F.col("id").eqNullSafe(F.col("component")).alias("kept"),
+    )
+
+
+def periodic_stretches(docs: DataFrame) -> DataFrame:
+    """Per document ``(doc_id, text)``: its longest run, and digests of all runs and of the text with each cut to one period."""
+    found = docs.select("doc_id", periodic.analyse("text").alias("found")).select("doc_id", "found.*")
+    first = F.array_sort("runs", lambda a, b: F.coalesce(
+        F.nullif(b["length"] - a["length"], F.lit(0)), F.nullif(a["start"] - b["start"], F.lit(0)), a["period"] - b["period"]
+    ))
+    told = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    longest = F.get(first, F.lit(0))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(told, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", *[F.col(f"longest.{name}").cast("bigint").alias(name) for name in ("start", "length", "period")],
+        F.floor(F.lit(1000) * F.col("longest.length").cast("bigint") / F.col("longest.period")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256",
+    )
