@@ -73,9 +73,9 @@ def surrogate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return surrogates.replace_personal_data(documents(spark, base_dir), key).withColumnRenamed("id", "doc_id")
 
 
-def texts_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's text without lines that an earlier document has, and the offsets removed."""
-    return lines.drop_repeated_lines(documents(spark, base_dir)).withColumnRenamed("id", "doc_id")
+def texts_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text without passages that an earlier document has, and the offsets removed."""
+    return lines.drop_repeated_passages(documents(spark, base_dir)).withColumnRenamed("id", "doc_id")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
