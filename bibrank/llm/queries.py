@@ -9,6 +9,7 @@ repeat the corpus.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +69,11 @@ def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's text with personal data replaced; the session setting gives the secret key."""
-    key = spark.conf.get(SURROGATE_KEY_CONF, "")
+    """Every document's text with personal data replaced.
+
+    The session setting gives the secret key.  Without it, each run draws one that nobody knows.
+    """
+    key = spark.conf.get(SURROGATE_KEY_CONF, "") or token_hex(32)
     return surrogates.replace_personal_data(documents(spark, base_dir), key).withColumnRenamed("id", "doc_id")
 
 

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from bibrank.llm.text import let
 from bibrank.session import saved
 
+# Groups that repeat have an upper bound: Java's matcher uses stack space for every repeat.
 # Titles that show the gender of the name behind them.
 MALE_TITLES = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Г-н", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа", "Госпожа")
 NEUTRAL_TITLES = ("Dr", "Prof", "Professor", "Doctor", "Mx")
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,20}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # International numbers in any grouping, North American ones, cards of 15 and 16 digits, social-security numbers.
@@ -39,7 +40,7 @@ NUMBER = (
     r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
     r"|(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)|(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 )
-TITLE = r"(?:(?:" + "|".join(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES) + r")\.? )+"
+TITLE = r"(?:(?:" + "|".join(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES) + r")\.? ){1,9}"
 NAME = r"(?<![\p{L}-])" + TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
 FOUND = f"{EMAIL}|{ADDRESS}|{NUMBER}|{NAME}"
 SMALL_LATIN = "abcdefghijklmnopqrstuvwxyz"
@@ -50,8 +51,11 @@ CYRILLIC = ("ба", "ве", "ги", "до", "жу", "за", "ке", "ли", "м
 ENDINGS = {"female": ("na", "на"), "male": ("n", "н"), "neutral": ("l", "ль"), "surname": ("ck", "в")}
 
 
-def _parts(match: Column, place: Column) -> Column:
-    """A match as ``(place, part, lead, kind, value, written)`` parts: two for a full name, else one."""
+def _parts(match: Column, place: Column, known: Column | None = None) -> Column:
+    """A match as ``(place, part, lead, kind, value, written)`` parts: two for a full name, else one.
+
+    A name without a title is one of those ``known`` from elsewhere in the text.
+    """
 
     def part(number: int, lead: Column, kind: Column, value: Column, written: Column) -> Column:
         names = {"place": place, "part": F.lit(number), "lead": lead, "kind": kind, "value": value, "written": written}
@@ -61,9 +65,12 @@ def _parts(match: Column, place: Column) -> Column:
     # A telephone number is known by its digits after the country code, unless they are too few to stay distinct.
     national = F.regexp_replace(F.regexp_replace(match, f"^{COUNTRY}", ""), r"\D", "")
     number = F.when(F.length(national) < 8, digits).otherwise(national)
-    kind = (
-        F.when(match.contains("@"), "email").when(match.rlike(f"^{ADDRESS}$"), "address").otherwise("number")
-    )
+    kind = F.when(match.contains("@"), "email").when(match.rlike(f"^{ADDRESS}$"), "address")
+    if known is None:
+        kind = kind.otherwise("number")
+    else:
+        same = F.filter(known, lambda name: name["written"] == match)
+        kind = kind.when(match.rlike("[0-9]"), "number").otherwise(F.get(same, F.lit(0))["kind"])
     value = F.when(kind == "number", number).otherwise(F.lower(match))
     title = F.regexp_extract(match, f"^{TITLE}", 0)
     given, surname = F.split_part(F.substr(match, F.length(title) + 1), F.lit(" "), F.lit(1)), F.regexp_extract(match, r"[^ ]+$", 0)
@@ -153,28 +160,58 @@ def _written_like(surrogate: Column, written: Column, kind: Column) -> Column:
     )
 
 
+def _pattern(names: Column) -> Column:
+    """What to look for in a text in which people are also called by the ``names`` alone; null for none."""
+    return F.concat(F.lit(FOUND), F.coalesce(F.concat(F.lit(r"|(?<![\p{L}-])(?:"), names, F.lit(r")(?![\p{L}-])")), F.lit("")))
+
+
+def _found(text: str) -> Column:
+    """``(names, parts)`` of a text: names seen behind a title, joined, and the parts of all matches."""
+    titled = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(FOUND), F.lit(0)), lambda m, i: _parts(m, i)))
+
+    def with_names(parts: Column) -> Column:
+        named = F.filter(parts, lambda part: part["kind"].isin(*ENDINGS))
+        known = F.array_distinct(F.transform(named, lambda part: F.struct(part["written"].alias("written"), part["kind"].alias("kind"))))
+
+        def again(known: Column) -> Column:
+            names = F.array_join(F.array_distinct(F.transform(known, lambda name: name["written"])), "|")
+            matches = F.regexp_extract_all(text, _pattern(names), F.lit(0))
+            return F.struct(names.alias("names"), F.flatten(F.transform(matches, lambda m, i: _parts(m, i, known))).alias("parts"))
+
+        return F.when(F.size(named) == 0, F.struct(F.lit(None).cast("string").alias("names"), parts.alias("parts"))).otherwise(let(known, again))
+
+    return let(titled, with_names)
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, text, replaced)``: every row's text with surrogates, and how many places were replaced.
 
-    The same ``key`` gives the same surrogates for the same corpus; without it they cannot be
-    traced back.  Null texts stay null.  Rows equal in id and text come out equal.
+    A name that stands behind a title once is replaced throughout its text.  The same ``key`` gives
+    the same surrogates for the same corpus.  Anyone who knows it can try out who is behind a
+    surrogate, so it must not be empty.  Null texts stay null.  Rows equal in id and text come
+    out equal.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
-    matches = F.regexp_extract_all("text", F.lit(FOUND), F.lit(0))
-    parts = F.flatten(F.transform(matches, _parts))
-    places = saved(keyed.select("id", "copy", F.explode(parts).alias("found")).select("id", "copy", "found.*"), "personal-places")
+    found = keyed.select("id", "copy", _found("text").alias("found"))
+    places = saved(
+        found.select("id", "copy", "found.names", F.explode("found.parts").alias("part")).select("id", "copy", "names", "part.*"),
+        "personal-places",
+    )
     surrogates = assign_surrogates(places.select("kind", "value"), key)
     written = places.join(surrogates, ["kind", "value"]).select(
-        "id", "copy", "place", F.struct("part", F.concat("lead", _written_like(F.col("surrogate"), F.col("written"), F.col("kind"))).alias("new")).alias("part")
+        "id", "copy", "names", "place",
+        F.struct("part", F.concat("lead", _written_like(F.col("surrogate"), F.col("written"), F.col("kind"))).alias("new")).alias("part"),
     )
-    whole = written.groupBy("id", "copy", "place").agg(F.sort_array(F.collect_set("part")).alias("parts"))
+    whole = written.groupBy("id", "copy", "place").agg(F.sort_array(F.collect_set("part")).alias("parts"), F.any_value("names").alias("names"))
     whole = whole.select(
-        F.col("id").alias("of"), F.col("copy").alias("of_copy"),
+        F.col("id").alias("of"), F.col("copy").alias("of_copy"), "names",
         F.struct("place", F.array_join(F.transform("parts", lambda p: p["new"]), "").alias("new")).alias("place"),
     )
-    replaced = whole.groupBy("of", "of_copy").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    replaced = whole.groupBy("of", "of_copy").agg(F.sort_array(F.collect_list("place")).alias("places"), F.any_value("names").alias("names"))
     joined = keyed.join(replaced, F.col("id").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("of_copy")), "left")
-    between = F.split("text", FOUND)
+    between = F.split("text", _pattern(F.col("names")))
     new = F.transform(between, lambda text, i: F.concat(text, F.coalesce(F.get("places", i)["new"], F.lit(""))))
     return joined.select(
         "id",
