@@ -300,7 +300,7 @@ def trace_pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMP
     return out.select(F.col("round").cast("int").alias("round"), "node", "rank")
 
 
-def survival_by_round(history: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def survival_by_round(history: DataFrame, rounds: int) -> DataFrame:
     """``(round, nodes, rank_sum)`` for every round 0..rounds: how many nodes keep a rank, and their total."""
     every = history.sparkSession.range(rounds + 1).select(F.col("id").cast("int").alias("round"))
     left = history.groupBy("round").agg(F.count("*").alias("nodes"), F.sum("rank").alias("rank_sum"))

@@ -90,7 +90,7 @@ def filter_rostered_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_missing_venue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contributing records; the rostered records without a venue are written as a separate report."""
     rostered = extract.rostered_records(_publications(spark, base_dir), _aliases(spark, base_dir))
-    kept, rejected = checkpointed(extract.split_missing_venue(rostered))
+    kept, rejected = extract.split_missing_venue(checkpointed(rostered))
     jobs.write_rejected(rejected, output_dir(spark, "missing-venue", base_dir))
     return kept
 
@@ -168,7 +168,7 @@ def pagerank_until_stable(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def node_survival_by_round(spark: SparkSession, base_dir: str) -> DataFrame:
     history = rank.trace_pagerank(_edges(spark, base_dir))
-    return rank.survival_by_round(history)
+    return rank.survival_by_round(history, rank.ROUNDS)
 
 
 def vanished_nodes(spark: SparkSession, base_dir: str) -> DataFrame:

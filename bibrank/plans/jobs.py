@@ -144,7 +144,7 @@ def venue_ranks_by_year(records: DataFrame, roster_lines: DataFrame) -> DataFram
     )
     ranks = rank.pagerank(checkpointed(graph.build_graph(marked)))
     named = ranks.select(
-        F.substring_index("node", ":", 1).cast("int").alias("year"), F.expr("substr(node, 6)").alias("node"), "rank"
+        F.substring_index("node", ":", 1).cast("int").alias("year"), F.expr("substr(node, locate(':', node) + 1)").alias("node"), "rank"
     )
     return report.number_rows(report.venue_ranks(named, aliases), report.rank_order(), group="year").select(
         "year", "node", "rank", "position"

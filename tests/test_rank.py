@@ -52,7 +52,7 @@ def test_resume_equals_an_uninterrupted_run(spark, scratch):
 def test_trace_and_stable_run(spark):
     edges = edges_for(spark, [T2, T4, T3])
     history = rank.trace_pagerank(edges, rounds=12)
-    survival = sorted((r["round"], r.nodes) for r in rank.survival_by_round(history).collect())
+    survival = sorted((r["round"], r.nodes) for r in rank.survival_by_round(history, 12).collect())
     counts = [n for _, n in survival]
     assert len(counts) == 13 and counts == sorted(counts, reverse=True)
     final = ranks(rank.pagerank(edges, rounds=12))

@@ -89,6 +89,27 @@ def test_each_year_is_ranked_from_its_own_records(spark):
     ]
 
 
+def test_years_of_few_digits_leave_names_whole(spark):
+    early = T3.replace("</article>", "<year>0999</year>\n</article>")
+    got = jobs.venue_ranks_by_year(records_df(spark, [early]), roster_df(spark)).collect()
+    assert [(r.year, r.node, r.position) for r in got] == [(999, "J2", 1)]
+
+
+def test_rejected_records_are_reported_apart(spark, scratch):
+    spark.conf.set("bibrank.output.dir", scratch)
+    try:
+        folder = os.path.join(scratch, "tables")
+        records_df(spark, [T2, T3, T3.replace("<journal>J2</journal>\n", "")]).write.parquet(f"{folder}/pub_records.parquet")
+        roster_df(spark).write.parquet(f"{folder}/roster_lines.parquet")
+        kept = catalog.filter_missing_venue(spark, folder).collect()
+        [report] = [name for name in os.listdir(scratch) if name.startswith("missing-venue")]
+        rejected = spark.read.option("recursiveFileLookup", True).json(os.path.join(scratch, report)).collect()
+    finally:
+        spark.conf.unset("bibrank.output.dir")
+    assert sorted((r.record_id, r.venue) for r in kept) == [(1, "J1"), (2, "J2")]
+    assert [(r.record_id, r.canonical_authors) for r in rejected] == [(3, ["Bo", "Cy"])]
+
+
 def test_changes_compare_the_first_month_with_all_months(spark):
     rows = records_df(spark, [T3, T4])
     rows = rows.withColumn("path", F.when(F.col("record_id") == 2, "dumps/2024-03/p.xml").otherwise(F.col("path")))
