@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibrank.operators import approx, components, extract, graph, rank, report, stats, walks
+from bibrank.functions import xml as fx
+from bibrank.operators import approx, collaboration, components, extract, graph, overlap, rank, report, stats, walks
 from bibrank.plans import jobs
 from bibrank.operators.upsert import LATEST_COLUMNS, KeyedTable, with_version_fields
 from bibrank.session import checkpointed, output_dir
@@ -427,3 +428,19 @@ def coauthor_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sampled_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     return walks.sampled_pagerank(_edges(spark, base_dir))
+
+
+# The network of all names, on the roster or not
+
+
+def collaboration_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many co-author steps lead from every name in the records to the nearest roster spelling."""
+    members = collaboration.team_members(_publications(spark, base_dir))
+    return collaboration.distances(members, _aliases(spark, base_dir).select(F.col("alias").alias("name")))
+
+
+def similar_venues(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each venue the ten others whose authors overlap most with its own."""
+    named = _publications(spark, base_dir).select(fx.venue("xml").alias("owner"), F.explode(fx.names("xml")).alias("member"))
+    found = overlap.most_similar(named.where(F.col("owner").isNotNull()).distinct())
+    return found.select(F.col("owner").alias("venue"), "position", F.col("similar").alias("similar_venue"), "shared", "similarity")

@@ -554,6 +554,44 @@ SELECT a AS author, min(b) AS component FROM reach GROUP BY a"""
 )
 
 
+_MEMBERS = """
+members AS (SELECT DISTINCT record_id, unnest(authors) AS name FROM authors)"""
+
+COLLABORATION_DISTANCES = (
+    "WITH RECURSIVE "
+    + ",".join([_PUBLICATIONS, _AUTHORS, _MEMBERS, _ALIASES])
+    + """,
+steps(name, distance) USING KEY (name) AS (
+  SELECT DISTINCT name, 0 FROM members WHERE name IN (SELECT alias FROM aliases)
+  UNION
+  SELECT b.name, min(s.distance + 1)
+  FROM steps s JOIN members a ON a.name = s.name JOIN members b ON b.record_id = a.record_id
+  WHERE b.name NOT IN (SELECT name FROM recurring.steps)
+  GROUP BY b.name
+)
+SELECT m.name, s.distance FROM (SELECT DISTINCT name FROM members) m LEFT JOIN steps s ON s.name = m.name"""
+)
+
+SIMILAR_VENUES = (
+    "WITH "
+    + ",".join([_PUBLICATIONS, _AUTHORS, _VENUES, _MEMBERS])
+    + """,
+named AS (SELECT DISTINCT venue, name FROM venues JOIN members USING (record_id) WHERE venue IS NOT NULL),
+sizes AS (SELECT venue, count(*) AS size FROM named GROUP BY venue),
+pairs AS (
+  SELECT a.venue, b.venue AS similar_venue, count(*) AS shared
+  FROM named a JOIN named b ON a.name = b.name AND a.venue <> b.venue GROUP BY ALL
+),
+scored AS (
+  SELECT p.*, p.shared / (s.size + t.size - p.shared) AS similarity
+  FROM pairs p JOIN sizes s ON s.venue = p.venue JOIN sizes t ON t.venue = p.similar_venue
+)
+SELECT venue, row_number() OVER (PARTITION BY venue ORDER BY similarity DESC, shared DESC, similar_venue) AS position,
+       similar_venue, shared, similarity
+FROM scored QUALIFY position <= 10"""
+)
+
+
 # Which statement states which catalog job.
 BY_QUERY = {
     "select_record_types": PUBLICATION_RECORD_TYPES,
@@ -608,4 +646,6 @@ BY_QUERY = {
     "stream_graph_edges": GRAPH_EDGES,
     "stream_rank_refresh": RANKING_REPORT,
     "coauthor_components": COAUTHOR_COMPONENTS,
+    "collaboration_distance": COLLABORATION_DISTANCES,
+    "similar_venues": SIMILAR_VENUES,
 }
