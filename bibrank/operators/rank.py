@@ -63,6 +63,18 @@ def degree_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     return by_src.join(degree, "src")
 
 
+def lasting_edges(edges: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
+    """:func:`degree_edges` with a link from each of ``nodes`` to itself that carries nothing.
+
+    It keeps a node that nothing else links to in the ranking, at the rank every node has for itself.
+    """
+    own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(False).alias("links"))
+    by_src = edges.select("src", "dst", F.lit(True).alias("links")).unionByName(own).repartition(partitions, "src")
+    degree = by_src.groupBy("src").agg(F.count_if("links").cast("double").alias("degree"))
+    shared_by = F.when(F.col("links"), F.col("degree")).otherwise(F.lit(float("inf")))
+    return by_src.join(degree, "src").select("src", "dst", shared_by.alias("out_degree"))
+
+
 def join_ranks(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """``(src, dst, rank)``: each out-link with its source's rank; unranked sources drop out."""
     return edges.join(ranks.withColumnRenamed("node", "src"), "src", "inner").select("src", "dst", "rank")
@@ -141,7 +153,7 @@ def loop_partitions(edge_count: int, parallelism: int) -> int:
 
 
 @contextmanager
-def _loop(edges: DataFrame, damping: float):
+def _loop(edges: DataFrame, damping: float, lasting: DataFrame | None = None):
     """Prepare the weighted edges and run the body with loop-sized shuffles.
 
     The edges get their out-degree once, are hash-partitioned by source into as many
@@ -156,7 +168,7 @@ def _loop(edges: DataFrame, damping: float):
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(n))
-    weighted = degree_edges(edges, n).persist()
+    weighted = (degree_edges(edges, n) if lasting is None else lasting_edges(edges, lasting, n)).persist()
     # Materialise the cache now: only a filled cache reports its partitioning to the
     # planner, which is what lets every round join without moving the edges.
     weighted.count()
@@ -189,9 +201,12 @@ def run_rounds(
     state_path: str | None = None,
     first_round: int = 0,
     on_round: Callable[[int, DataFrame], DataFrame] | None = None,
+    lasting: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``rounds`` rounds to ``ranks`` over ``edges`` and return the checkpointed result.
 
+    Nodes in ``lasting`` never drop out.
+
     ``first_round`` is the number of rounds ``ranks`` already has behind it; with
     ``state_path`` the ranks are appended there, tagged with the completed round,
     at every checkpoint so that :func:`resume_pagerank` can continue a stopped run.
@@ -200,7 +215,7 @@ def run_rounds(
     d = _check_damping(damping)
     every = 1 if on_round is not None else max(1, int(checkpoint_every))
     total = max(0, int(rounds))
-    with _loop(edges, d) as loop:
+    with _loop(edges, d, lasting) as loop:
         current = ranks
         done = 0
         while done < total:

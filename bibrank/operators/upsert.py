@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibrank.functions import xml as fx
@@ -39,17 +39,21 @@ def with_version_fields(records: DataFrame) -> DataFrame:
     ).where(F.col("rec_key").isNotNull())
 
 
+def version_order() -> Column:
+    """What the versions of a key are compared by; the greatest wins."""
+    return F.struct(
+        F.col("mdate"),
+        F.coalesce(F.col("loaded_at"), F.to_timestamp(F.lit(_EARLIEST))).alias("loaded_at"),
+        F.col("record_id"),
+    )
+
+
 def latest_by_key(versions: DataFrame) -> DataFrame:
     """One row per ``rec_key``: latest ``mdate``, then later ``loaded_at`` (null earliest), then larger ``record_id``.
 
     Winners are chosen from the short columns alone; their text is fetched by record id.
     """
-    order = F.struct(
-        F.col("mdate"),
-        F.coalesce(F.col("loaded_at"), F.to_timestamp(F.lit(_EARLIEST))),
-        F.col("record_id"),
-    )
-    winners = versions.groupBy("rec_key").agg(F.max(order).alias("best")).select("rec_key", F.col("best.record_id"))
+    winners = versions.groupBy("rec_key").agg(F.max(version_order()).alias("best")).select("rec_key", F.col("best.record_id"))
     rows = versions.join(winners, ["record_id", "rec_key"], "left_semi")
     return rows.select("record_id", "rec_key", "mdate", "loaded_at", "record_type", "xml").dropDuplicates(["rec_key"])
 

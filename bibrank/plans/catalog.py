@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibrank.functions import xml as fx
-from bibrank.operators import approx, collaboration, components, extract, graph, overlap, rank, report, stats, walks
+from bibrank.operators import approx, citations, collaboration, components, extract, graph, overlap, rank, report, stats, walks
 from bibrank.plans import jobs
 from bibrank.operators.upsert import LATEST_COLUMNS, KeyedTable, with_version_fields
 from bibrank.session import checkpointed, output_dir
@@ -444,3 +444,24 @@ def similar_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     named = _publications(spark, base_dir).select(fx.venue("xml").alias("owner"), F.explode(fx.names("xml")).alias("member"))
     found = overlap.most_similar(named.where(F.col("owner").isNotNull()).distinct())
     return found.select(F.col("owner").alias("venue"), "position", F.col("similar").alias("similar_venue"), "shared", "similarity")
+
+
+# Citations
+
+
+def rank_publications_by_citation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every publication's rank from who cites it; an uncited one keeps the rank that all have for themselves."""
+    nodes, edges = citations.citation_graph(_publications(spark, base_dir))
+    ranks = rank.run_rounds(edges, nodes.withColumn("rank", F.lit(1.0)), rank.ROUNDS, lasting=nodes)
+    return ranks.select(F.col("node").alias("rec_key"), "rank")
+
+
+def citation_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of publications that cite each other in a circle, directly or through others."""
+    groups = citations.cycle_groups(*citations.citation_graph(_publications(spark, base_dir)))
+    return groups.select(F.col("node").alias("rec_key"), "cycle_group", "size")
+
+
+def cited_version_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which version of each cited record was current when the citing record was loaded."""
+    return citations.cited_versions(_publications(spark, base_dir), tables.pub_records(spark, base_dir))

@@ -592,6 +592,82 @@ FROM scored QUALIFY position <= 10"""
 )
 
 
+_KEY = "nullif(regexp_extract(split_part(xml, '>', 1), '\\skey=\"([^\"]*)\"', 1), '')"
+
+_CITATION_GRAPH = (
+    _PUBLICATIONS
+    + f""",
+keyed AS (SELECT {_KEY} AS rec_key, regexp_extract_all(xml, '<cite>(.*?)</cite>', 1) AS cites FROM publications),
+nodes AS (SELECT DISTINCT rec_key FROM keyed WHERE rec_key IS NOT NULL),
+links AS (
+  SELECT DISTINCT rec_key AS src, dst FROM (SELECT rec_key, unnest(cites) AS dst FROM keyed)
+  WHERE rec_key <> dst AND dst IN (SELECT rec_key FROM nodes)
+)"""
+)
+
+PUBLICATION_RANKS = (
+    "WITH RECURSIVE "
+    + _CITATION_GRAPH
+    + """,
+shares AS (SELECT src, dst, count(*) OVER (PARTITION BY src) AS degree FROM links),
+ranks(round, rec_key, rank) AS (
+  SELECT 0, rec_key, 1.0::DOUBLE FROM nodes
+  UNION ALL
+  SELECT r.round + 1, r.rec_key, (1 - 0.85::DOUBLE) + 0.85::DOUBLE * coalesce(given.total, 0)
+  FROM ranks r LEFT JOIN (
+    SELECT s.dst, sum(q.rank / s.degree) AS total FROM ranks q JOIN shares s ON s.src = q.rec_key GROUP BY s.dst
+  ) given ON given.dst = r.rec_key
+  WHERE r.round < 100
+)
+SELECT rec_key, rank FROM ranks WHERE round = 100"""
+)
+
+CITATION_CYCLES = (
+    "WITH RECURSIVE "
+    + _CITATION_GRAPH
+    + """,
+reach(a, b) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.a, l.dst FROM reach r JOIN links l ON l.src = r.b
+),
+grouped AS (
+  SELECT n.rec_key, least(n.rec_key, min(r.b)) AS cycle_group
+  FROM nodes n LEFT JOIN (SELECT x.a, x.b FROM reach x JOIN reach y ON x.a = y.b AND x.b = y.a) r ON r.a = n.rec_key
+  GROUP BY n.rec_key
+)
+SELECT rec_key, cycle_group, count(*) OVER (PARTITION BY cycle_group) AS size FROM grouped"""
+)
+
+CITED_VERSIONS = (
+    "WITH "
+    + _PUBLICATIONS
+    + f""",
+versions AS (
+  SELECT record_id, {_KEY} AS rec_key, loaded_at,
+         try_cast(nullif(regexp_extract(split_part(xml, '>', 1), '\\smdate="([^"]*)"', 1), '') AS DATE) AS mdate
+  FROM pub_records
+),
+cites AS (
+  SELECT DISTINCT p.record_id, r.loaded_at, unnest(regexp_extract_all(p.xml, '<cite>(.*?)</cite>', 1)) AS cited_key
+  FROM publications p JOIN (SELECT DISTINCT record_id, loaded_at FROM pub_records) r USING (record_id)
+  WHERE r.loaded_at IS NOT NULL
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY rec_key ORDER BY mdate DESC NULLS LAST, loaded_at DESC NULLS LAST, record_id DESC) AS place
+  FROM versions WHERE rec_key IS NOT NULL
+),
+found AS (
+  SELECT c.record_id, c.cited_key, min(o.place) AS place
+  FROM cites c LEFT JOIN ordered o ON o.rec_key = c.cited_key AND (o.loaded_at IS NULL OR o.loaded_at <= c.loaded_at)
+  WHERE c.cited_key <> '...' GROUP BY ALL
+)
+SELECT DISTINCT f.record_id, f.cited_key, o.record_id AS cited_record_id, o.mdate AS cited_mdate, w.record_id <> o.record_id AS replaced
+FROM found f LEFT JOIN ordered o ON o.rec_key = f.cited_key AND o.place = f.place
+LEFT JOIN ordered w ON w.rec_key = f.cited_key AND w.place = 1"""
+)
+
+
 # Which statement states which catalog job.
 BY_QUERY = {
     "select_record_types": PUBLICATION_RECORD_TYPES,
@@ -648,4 +724,7 @@ BY_QUERY = {
     "coauthor_components": COAUTHOR_COMPONENTS,
     "collaboration_distance": COLLABORATION_DISTANCES,
     "similar_venues": SIMILAR_VENUES,
+    "rank_publications_by_citation": PUBLICATION_RANKS,
+    "citation_cycles": CITATION_CYCLES,
+    "cited_version_as_of": CITED_VERSIONS,
 }
