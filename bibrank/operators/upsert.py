@@ -1,28 +1,24 @@
-"""Keeping one current row per publication key, and keyed tables that can be merged into.
+"""Keeping one current row per publication key, also as records arrive in batches.
 
 Snapshot dumps re-issue records: the same key appears again, identical or with a
-newer modification date.  :func:`latest_by_key` picks the current row of each key;
-:class:`KeyedTable` keeps such a result on storage and merges later batches into it
-with plain Parquet writes.  The table is split by a hash of its key, a merge rewrites only
-the parts that it touches, each write goes to a folder of its own, and a small log then names
-the folder that holds each part.  A merge that stops half-way leaves a folder that the log
-never names, and the next attempt is free to run.
+newer modification date.  :func:`latest_by_key` picks the current row of each key.  Batches are
+kept as a Parquet table with a partition for each, so a batch that comes again replaces its own
+rows and no others, and the current rows are chosen when the table is read.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibrank.functions import xml as fx
-from bibrank.session import path_exists, saved
+from bibrank.session import path_exists
 
 LATEST_COLUMNS = ["record_id", "rec_key", "mdate", "record_type", "xml"]
-# Parts of a keyed table; a merge rewrites those that its keys fall into.
-PARTS = 16
+RECORD_COLUMNS = "record_id long, rec_key string, mdate date, loaded_at timestamp, record_type string, xml string"
+BATCH = "batch"
 # Stands in for a missing load time, so that any known time wins a tie over it.
 _EARLIEST = "0001-01-01 00:00:00"
 
@@ -58,79 +54,33 @@ def latest_by_key(versions: DataFrame) -> DataFrame:
     return rows.select("record_id", "rec_key", "mdate", "loaded_at", "record_type", "xml").dropDuplicates(["rec_key"])
 
 
-class FolderLog:
-    """Which folder holds the current rows of each numbered part of a table at ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.root = spark, path.rstrip("/")
-        self.log = f"{self.root}/_log"
-
-    def current(self) -> dict[int, str]:
-        """Part number to folder; parts without rows are left out."""
-        if not path_exists(self.spark, self.log):
-            return {}
-        entries = self.spark.read.schema("entry long, part long, folder string").parquet(self.log)
-        latest = entries.groupBy("part").agg(F.max(F.struct("entry", "folder"))["folder"].alias("folder")).collect()
-        return {row["part"]: row["folder"] for row in latest if row["folder"]}
-
-    def new_folder(self) -> str:
-        return f"{self.root}/data/{uuid.uuid4().hex}"
-
-    def record(self, folders: dict[int, str | None]) -> None:
-        entry = 0
-        if path_exists(self.spark, self.log):
-            entry = (self.spark.read.parquet(self.log).agg(F.max("entry")).first()[0] or 0) + 1
-        rows = [(entry, part, folder) for part, folder in folders.items()]
-        self.spark.createDataFrame(rows, "entry long, part long, folder string").coalesce(1).write.mode("append").parquet(self.log)
-
-    def read(self) -> DataFrame | None:
-        """The rows of all parts, or None if there are none."""
-        folders = sorted(self.current().values())
-        return self.spark.read.parquet(*folders) if folders else None
-
-
-class KeyedTable:
-    """A Parquet table at ``path`` holding one row per key, of which merges rewrite only touched parts."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("rec_key",), parts: int = PARTS):
-        self.spark, self.keys, self.parts = spark, list(keys), parts
-        self.folders = FolderLog(spark, path)
-
-    def read(self) -> DataFrame | None:
-        """The current rows, or None before the first write."""
-        return self.folders.read()
-
-    def write(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._replace(rows, range(self.parts))
-
-    def merge(self, batch: DataFrame, settle: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Add ``batch``, whose rows replace stored rows of the same key.
-
-        With ``settle``, stored and new rows of the touched parts compete instead: it
-        returns the rows to keep.
-        """
-        batch = saved(batch, "merge-batch")
-        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts))
-        touched = [row[0] for row in batch.select(part).distinct().collect()]
-        stored = [folder for number, folder in self.folders.current().items() if number in touched]
-        rows = batch
-        if stored:
-            old = self.spark.read.parquet(*stored)
-            rows = (old if settle else old.join(batch, self.keys, "left_anti")).unionByName(batch)
-        self._replace(settle(rows) if settle else rows, touched)
-
-    def merge_latest(self, versions: DataFrame) -> DataFrame:
-        """Merge candidate rows, keeping per key the row that :func:`latest_by_key` picks; returns the table.
-
-        A late loser never replaces a winner, and merging the same batch again changes nothing.
-        """
-        self.merge(latest_by_key(versions), latest_by_key)
-        return self.read()
-
-    def _replace(self, rows: DataFrame, parts: Sequence[int]) -> None:
-        folder = self.folders.new_folder()
-        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts))
-        rows.withColumn("_part", part).write.partitionBy("_part").parquet(folder)
-        places = {number: f"{folder}/_part={number}" for number in parts}
-        self.folders.record({n: place if path_exists(self.spark, place) else None for n, place in places.items()})
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Write ``rows`` as one batch of the table at ``path``; its earlier rows are replaced, other batches stay."""
+    rows.withColumn(BATCH, F.lit(batch).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(BATCH).parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of the table at ``path`` with their ``batch``; none before the first write."""
+    with_batch = f"{schema}, {BATCH} long"
+    return spark.read.schema(with_batch).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], with_batch)
+
+
+def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest batch for each key; without ``keys`` all rows of the latest batch."""
+    others = [name for name in rows.columns if name not in (*keys, BATCH)]
+    if not keys:
+        return rows.where(F.col(BATCH) == F.lit(rows.agg(F.max(BATCH)).first()[0])).drop(BATCH)
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), BATCH).alias("latest"))
+    return latest.select(*keys, "latest.*")
+
+
+def current_records(spark: SparkSession, path: str) -> DataFrame:
+    """The current row per publication key of a table whose batches each hold one row per key.
+
+    A late loser never replaces a winner.
+    """
+    rows = read_batches(spark, path, RECORD_COLUMNS)
+    several = rows.select(BATCH).distinct().limit(2).count() > 1
+    return latest_by_key(rows) if several else rows.drop(BATCH)

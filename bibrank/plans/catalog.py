@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from bibrank.functions import xml as fx
 from bibrank.operators import approx, citations, collaboration, components, extract, graph, overlap, rank, report, stats, walks
 from bibrank.plans import jobs
-from bibrank.operators.upsert import LATEST_COLUMNS, KeyedTable, with_version_fields
+from bibrank.operators.upsert import (
+    LATEST_COLUMNS, current_records, latest_by_key, newest_rows, read_batches, with_version_fields, write_batch,
+)
 from bibrank.session import checkpointed, output_dir
 from bibrank.sources import dump_scan, roster, tables
 from bibrank.streaming import jobs as streaming
@@ -338,10 +340,10 @@ def author_ranks_with_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_records_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge all records into a keyed table of current records; returns the table's rows."""
-    table = KeyedTable(spark, output_dir(spark, "latest-records", base_dir))
-    merged = table.merge_latest(with_version_fields(tables.pub_records(spark, base_dir)))
-    return merged.select(*LATEST_COLUMNS)
+    """Write the current record of every key as the first batch of a table; returns the table's rows."""
+    path = output_dir(spark, "latest-records", base_dir)
+    write_batch(latest_by_key(with_version_fields(tables.pub_records(spark, base_dir))), path, 0)
+    return current_records(spark, path).select(*LATEST_COLUMNS)
 
 
 def _record_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -349,17 +351,12 @@ def _record_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return streaming.record_stream(spark, tables.table_path(base_dir, tables.PUB_RECORDS)[:-1] + "[t]")
 
 
-def _stream_result(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    rows = KeyedTable(spark, table).read()
-    return rows if rows is not None else spark.createDataFrame([], schema)
-
-
 def stream_venue_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = output_dir(spark, "stream-venue-counts", base_dir)
     streaming.run(
         streaming.venue_record_counts(_record_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint")
     )
-    return _stream_result(spark, f"{out}/table", "venue string, records long")
+    return newest_rows(read_batches(spark, f"{out}/table", "venue string, records long"), ["venue"])
 
 
 def stream_daily_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -369,14 +366,14 @@ def stream_daily_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             _record_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint", _session_zone(spark)
         )
     )
-    return _stream_result(spark, f"{out}/table", "load_date date, record_type string, rows long")
+    counts = read_batches(spark, f"{out}/table", "load_date date, record_type string, rows long")
+    return newest_rows(counts, ["load_date", "record_type"])
 
 
 def stream_latest_records_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     out = output_dir(spark, "stream-latest", base_dir)
     streaming.run(streaming.latest_records(_record_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint"))
-    schema = "record_id long, rec_key string, mdate date, record_type string, xml string"
-    return _stream_result(spark, f"{out}/table", schema + ", loaded_at timestamp").select(*LATEST_COLUMNS)
+    return current_records(spark, f"{out}/table").select(*LATEST_COLUMNS)
 
 
 def stream_graph_edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -385,7 +382,7 @@ def stream_graph_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     streaming.run(
         streaming.graph_edges(_record_stream(spark, base_dir), aliases, f"{out}/table", f"{out}/checkpoint")
     )
-    return _stream_result(spark, f"{out}/table", "src string, dst string")
+    return streaming.known_edges(spark, f"{out}/table")
 
 
 def stream_rank_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -396,7 +393,7 @@ def stream_rank_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
             _record_stream(spark, base_dir), aliases, f"{out}/edges", f"{out}/ranking", f"{out}/checkpoint"
         )
     )
-    return _stream_result(spark, f"{out}/ranking", "node string, kind string, rank double, position long")
+    return newest_rows(read_batches(spark, f"{out}/ranking", "node string, kind string, rank double, position long"), [])
 
 
 # Estimates and clusters

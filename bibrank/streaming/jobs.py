@@ -6,12 +6,13 @@ job resumes where it left off without losing or repeating rows.  ``run`` starts
 with ``trigger(availableNow=True)``: it processes what has arrived, in as many
 micro-batches as the source limits allow, and stops.
 
-* venue counts and daily load counts are stateful aggregations in update mode; each
-  micro-batch's changed groups are merged into a keyed sink table;
-* the latest record per key is merged with :class:`~bibrank.operators.upsert.KeyedTable`;
-* the edge set grows by the new edges of each micro-batch, in a folder per batch that a
-  replayed batch replaces, and the ranking is recomputed from round 0 over the whole
-  edge set after new edges arrive.
+Every sink is a Parquet table with a partition per micro-batch, which a replayed batch replaces:
+
+* venue counts and daily load counts are stateful aggregations in update mode; a batch holds
+  the new totals of the groups it changed, and the newest row of a group counts;
+* of records, each batch holds the best version per key that it brought;
+* the edge set is what all batches brought together, and the ranking is recomputed from round 0
+  over the whole edge set after each batch.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from pyspark.sql.types import (
 
 from bibrank.functions import xml as fx
 from bibrank.operators import extract, graph, rank, report
-from bibrank.operators.upsert import FolderLog, KeyedTable, latest_by_key, with_version_fields
+from bibrank.operators.upsert import latest_by_key, read_batches, with_version_fields, write_batch
+from bibrank.session import checkpointed
 
+EDGE_COLUMNS = "src string, dst string"
 # Files that one micro-batch takes, so that a long backlog is worked off in steps.
 FILES_PER_BATCH = 256
 RECORD_SCHEMA = StructType(
@@ -53,16 +56,6 @@ def record_stream(
     return reader.parquet(path)
 
 
-def _merge_counts(spark: SparkSession, path: str, keys: list[str]):
-    table = KeyedTable(spark, path, keys)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # In update mode a batch holds the new running totals of the groups it changed.
-        table.merge(batch)
-
-    return merge
-
-
 def _start(stream_df: DataFrame, checkpoint: str, batch_fn, mode: str = "update") -> StreamingQuery:
     return (
         stream_df.writeStream.outputMode(mode)
@@ -82,7 +75,7 @@ def venue_record_counts(records: DataFrame, sink: str, checkpoint: str) -> Strea
         .groupBy("venue")
         .agg(F.count("*").alias("records"))
     )
-    return _start(counts, checkpoint, _merge_counts(records.sparkSession, sink, ["venue"]))
+    return _start(counts, checkpoint, lambda batch, number: write_batch(batch, sink, number))
 
 
 def daily_load_counts(records: DataFrame, sink: str, checkpoint: str, session_time_zone: str = "UTC") -> StreamingQuery:
@@ -97,47 +90,30 @@ def daily_load_counts(records: DataFrame, sink: str, checkpoint: str, session_ti
         .groupBy(F.to_date(utc).alias("load_date"), "record_type")
         .agg(F.count("*").alias("rows"))
     )
-    return _start(counts, checkpoint, _merge_counts(records.sparkSession, sink, ["load_date", "record_type"]))
+    return _start(counts, checkpoint, lambda batch, number: write_batch(batch, sink, number))
 
 
 def latest_records(records: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Upsert each micro-batch into the keyed table of current records per publication key."""
-    table = KeyedTable(records.sparkSession, sink)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_latest(latest_by_key(with_version_fields(batch)))
+    """Keep the best version per publication key of each micro-batch at ``sink``."""
 
-    return _start(records, checkpoint, merge, mode="append")
+    def keep(batch: DataFrame, number: int) -> None:
+        write_batch(latest_by_key(with_version_fields(batch)), sink, number)
 
+    return _start(records, checkpoint, keep, mode="append")
 
-class EdgeTable:
-    """The graph's edge set on storage: one folder of new edges per batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.folders = spark, FolderLog(spark, path)
-
-    def add(self, edges: DataFrame, batch_id: int) -> None:
-        """Write the edges that no other batch has; a batch that comes again replaces its own."""
-        others = [folder for batch, folder in self.folders.current().items() if batch != batch_id]
-        new = edges.distinct()
-        if others:
-            new = new.join(self.spark.read.parquet(*others), ["src", "dst"], "left_anti")
-        folder = self.folders.new_folder()
-        new.write.parquet(folder)
-        self.folders.record({batch_id: folder})
+def graph_edges(records: DataFrame, aliases: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Keep the collaboration edges of all records seen so far at ``sink``; several batches may hold one."""
 
-    def read(self) -> DataFrame | None:
-        return self.folders.read()
+    def keep(batch: DataFrame, number: int) -> None:
+        write_batch(graph.build_graph(extract.contributing_records(batch, aliases)), sink, number)
 
+    return _start(records, checkpoint, keep, mode="append")
 
-def graph_edges(records: DataFrame, aliases: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Keep the collaboration edge set of all records seen so far at ``sink``."""
-    edges = EdgeTable(records.sparkSession, sink)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        edges.add(graph.build_graph(extract.contributing_records(batch, aliases)), batch_id)
-
-    return _start(records, checkpoint, add, mode="append")
+def known_edges(spark: SparkSession, sink: str) -> DataFrame:
+    """The distinct edges that :func:`graph_edges` has kept at ``sink``."""
+    return read_batches(spark, sink, EDGE_COLUMNS).select("src", "dst").distinct()
 
 
 def rank_refresh(
@@ -149,14 +125,11 @@ def rank_refresh(
     rounds: int = rank.ROUNDS,
 ) -> StreamingQuery:
     """Grow the edge set and recompute the author and venue ranking from round 0 after each batch."""
-    edges = EdgeTable(records.sparkSession, edge_sink)
-    ranking = KeyedTable(records.sparkSession, ranking_sink, ["node"])
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        edges.add(graph.build_graph(extract.contributing_records(batch, aliases)), batch_id)
-        current = edges.read()
-        ranks = rank.pagerank(current, rounds=rounds)
-        ranking.write(report.ranked_report(ranks, aliases))
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        write_batch(graph.build_graph(extract.contributing_records(batch, aliases)), edge_sink, number)
+        ranks = rank.pagerank(checkpointed(known_edges(batch.sparkSession, edge_sink)), rounds=rounds)
+        write_batch(report.ranked_report(ranks, aliases), ranking_sink, number)
 
     return _start(records, checkpoint, refresh, mode="append")
 

@@ -6,7 +6,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from bibrank.operators import rank
-from bibrank.operators.upsert import KeyedTable
+from bibrank.operators.upsert import newest_rows, read_batches, write_batch
 from bibrank.operators.walks import sampled_pagerank
 from bibrank.plans import catalog, jobs
 from tests.conftest import data_dir
@@ -48,17 +48,18 @@ def test_ranking_from_files_matches_a_plain_computation(spark, scratch):
     assert lines == sorted((n for n in want if n[0] in "JC" and n != "Cy"), key=lambda n: (-want[n], n))
 
 
-def test_a_merge_rewrites_only_touched_parts_and_ignores_a_half_written_one(spark, scratch):
+def test_a_batch_replaces_its_own_rows_and_a_half_written_one_is_not_read(spark, scratch):
     path = os.path.join(scratch, "table")
-    table = KeyedTable(spark, path, ["k"], parts=4)
-    table.merge(spark.createDataFrame([(i, 1) for i in range(40)], "k long, v long"))
-    before = table.folders.current()
-    # What a stopped attempt leaves behind: a folder that the log does not name.
-    shutil.copytree(os.path.join(path, "data"), os.path.join(path, "data", "stopped"))
-    table.merge(spark.createDataFrame([(7, 2)], "k long, v long"))
-    after = KeyedTable(spark, path, ["k"], parts=4).folders.current()
-    assert sum(before[part] != after[part] for part in before) == 1
-    assert {r.k: r.v for r in table.read().collect()} == {i: 2 if i == 7 else 1 for i in range(40)}
+    write_batch(spark.createDataFrame([(i, 1) for i in range(40)], "k long, v long"), path, 0)
+    write_batch(spark.createDataFrame([(7, 5), (8, 5)], "k long, v long"), path, 1)
+    before = sorted(os.listdir(os.path.join(path, "batch=0")))
+    # What a stopped attempt leaves behind: files in a staging folder of the writer.
+    shutil.copytree(os.path.join(path, "batch=1"), os.path.join(path, ".spark-staging-stopped", "batch=2"))
+    write_batch(spark.createDataFrame([(7, 2)], "k long, v long"), path, 1)
+    assert sorted(os.listdir(os.path.join(path, "batch=0"))) == before
+    rows = newest_rows(read_batches(spark, path, "k long, v long"), ["k"])
+    assert {r.k: r.v for r in rows.collect()} == {i: 2 if i == 7 else 1 for i in range(40)}
+    assert [tuple(r) for r in newest_rows(read_batches(spark, path, "k long, v long"), []).collect()] == [(7, 2)]
 
 
 def test_streams_read_a_table_of_many_files_and_reruns_add_nothing(spark, scratch):

@@ -1,7 +1,7 @@
 import os
 from datetime import datetime
 
-from bibrank.operators.upsert import KeyedTable, latest_by_key, with_version_fields
+from bibrank.operators.upsert import current_records, latest_by_key, newest_rows, read_batches, with_version_fields, write_batch
 from bibrank.streaming import jobs as streaming
 from tests.records import record
 
@@ -18,15 +18,16 @@ def test_latest_row_wins_and_merging_again_changes_nothing(spark, scratch):
     first = spark.createDataFrame(
         [rec(1, "k/1", "2020-01-01", early), rec(2, "k/1", "2021-01-01", None), rec(3, "k/2", "2020-01-01", None)], SCHEMA
     )
-    table = KeyedTable(spark, os.path.join(scratch, "t"))
-    table.merge_latest(with_version_fields(first))
+    table = os.path.join(scratch, "t")
+    write_batch(latest_by_key(with_version_fields(first)), table, 0)
+    assert {r.rec_key: r.record_id for r in current_records(spark, table).collect()} == {"k/1": 2, "k/2": 3}
     # A later batch: a loser for k/1 (older mdate) and a tie for k/2 won by the known load time.
     second = spark.createDataFrame([rec(4, "k/1", "2019-01-01", late), rec(5, "k/2", "2020-01-01", late)], SCHEMA)
-    table.merge_latest(with_version_fields(second))
-    got = {r.rec_key: r.record_id for r in table.read().collect()}
+    write_batch(latest_by_key(with_version_fields(second)), table, 1)
+    got = {r.rec_key: r.record_id for r in current_records(spark, table).collect()}
     assert got == {"k/1": 2, "k/2": 5}
-    table.merge_latest(with_version_fields(second))
-    assert {r.rec_key: r.record_id for r in table.read().collect()} == got
+    write_batch(latest_by_key(with_version_fields(second)), table, 1)
+    assert {r.rec_key: r.record_id for r in current_records(spark, table).collect()} == got
     batch = {r.rec_key: r.record_id for r in latest_by_key(with_version_fields(first.unionByName(second))).collect()}
     assert batch == got
 
@@ -41,9 +42,14 @@ def test_stream_resumes_after_a_stop_without_losing_or_repeating(spark, scratch)
         stream = streaming.record_stream(spark, incoming + "/*", max_files_per_trigger=1)
         streaming.run(streaming.venue_record_counts(stream, sink, ckpt))
 
+    def counts():
+        rows = newest_rows(read_batches(spark, sink, "venue string, records long"), ["venue"])
+        return {(r.venue, r.records) for r in rows.collect()}
+
+    assert counts() == set()
     run()
-    assert {(r.venue, r.records) for r in KeyedTable(spark, sink).read().collect()} == {("J", 12)}
+    assert counts() == {("J", 12)}
     spark.createDataFrame(rows[12:], SCHEMA).write.parquet(os.path.join(incoming, "part2"))
     run()
     run()
-    assert {(r.venue, r.records) for r in KeyedTable(spark, sink).read().collect()} == {("J", 30)}
+    assert counts() == {("J", 30)}
