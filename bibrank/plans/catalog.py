@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibrank.functions import xml as fx
-from bibrank.operators import approx, citations, collaboration, components, extract, graph, overlap, rank, report, stats, walks
+from bibrank.operators import (
+    approx, citations, collaboration, components, density, extract, graph, identities, overlap, rank, report, stats, walks,
+)
 from bibrank.plans import jobs
 from bibrank.operators.upsert import (
     LATEST_COLUMNS, current_records, latest_by_key, newest_rows, read_batches, with_version_fields, write_batch,
@@ -443,6 +445,21 @@ def similar_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(F.col("owner").alias("venue"), "position", F.col("similar").alias("similar_venue"), "shared", "similarity")
 
 
+def author_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which names in the records mean the same person, across spellings and among namesakes, without a roster."""
+    return identities.author_identities(_publications(spark, base_dir))
+
+
+def coauthor_cores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How deep each name sits in the densely linked core of the whole co-author network."""
+    return density.core_numbers(collaboration.team_members(_publications(spark, base_dir)))
+
+
+def coauthor_triangles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely each name's co-authors also publish with one another."""
+    return density.triangles(collaboration.team_members(_publications(spark, base_dir)))
+
+
 # Citations
 
 

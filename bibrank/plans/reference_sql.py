@@ -591,6 +591,22 @@ SELECT venue, row_number() OVER (PARTITION BY venue ORDER BY similarity DESC, sh
 FROM scored QUALIFY position <= 10"""
 )
 
+COAUTHOR_TRIANGLES = (
+    "WITH "
+    + ",".join([_PUBLICATIONS, _AUTHORS, _MEMBERS])
+    + """,
+beside AS (SELECT DISTINCT a.name, b.name AS other FROM members a JOIN members b USING (record_id) WHERE a.name <> b.name),
+degrees AS (SELECT m.name, count(b.other) AS coauthors FROM (SELECT DISTINCT name FROM members) m LEFT JOIN beside b USING (name) GROUP BY ALL),
+closed AS (
+  SELECT a.name, count(*) AS triangles
+  FROM beside a JOIN beside b ON b.name = a.name AND a.other < b.other JOIN beside c ON c.name = a.other AND c.other = b.other
+  GROUP BY a.name
+)
+SELECT name, coauthors, coalesce(triangles, 0) AS triangles,
+       CASE WHEN coauthors >= 2 THEN coalesce(triangles, 0) / (coauthors * (coauthors - 1) / 2) END AS clustering
+FROM degrees LEFT JOIN closed USING (name)"""
+)
+
 
 _KEY = "nullif(regexp_extract(split_part(xml, '>', 1), '\\skey=\"([^\"]*)\"', 1), '')"
 
@@ -724,6 +740,7 @@ BY_QUERY = {
     "coauthor_components": COAUTHOR_COMPONENTS,
     "collaboration_distance": COLLABORATION_DISTANCES,
     "similar_venues": SIMILAR_VENUES,
+    "coauthor_triangles": COAUTHOR_TRIANGLES,
     "rank_publications_by_citation": PUBLICATION_RANKS,
     "citation_cycles": CITATION_CYCLES,
     "cited_version_as_of": CITED_VERSIONS,
