@@ -92,6 +92,64 @@ def cycle_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return named.join(sizes, "cycle_group").select("node", "cycle_group", "size")
 
 
+def _through_layers(links: DataFrame) -> DataFrame:
+    """``(node, chains, best)`` for links ``(before, after, factor)`` without circles.
+
+    ``chains`` counts the ways to a node from any node without a ``before``.  ``best`` is the largest sum
+    over one such way, to which a link adds its factor times the chains at its beginning.  A node is settled
+    once all links to it have told what they bring; each round passes on what the last one settled.
+    """
+    needed = links.groupBy("after").agg(F.count("*").alias("needed"))
+    links = saved(links.join(needed, "after"), "needed-citations")
+    starts = links.select(F.col("before").alias("node")).distinct().join(needed.select(F.col("after").alias("node")), "node", "left_anti")
+    layer = saved(starts.select("node", F.lit(1.0).alias("chains"), F.lit(0.0).alias("best")), "citation-layer")
+    settled, waiting = layer, None
+    while not layer.isEmpty():
+        told = links.join(layer.withColumnRenamed("node", "before"), "before").select(
+            F.col("after").alias("node"), "needed", F.lit(1).alias("heard"), "chains",
+            (F.col("factor") * F.col("chains") + F.col("best")).alias("best"),
+        )
+        told = told.unionByName(waiting) if waiting else told
+        told = told.groupBy("node", "needed").agg(
+            F.sum("heard").alias("heard"), F.sum("chains").alias("chains"), F.max("best").alias("best")
+        )
+        told = saved(told, "citation-layer")
+        layer, waiting = told.where("heard = needed").select("node", "chains", "best"), told.where("heard < needed")
+        settled = settled.unionByName(layer)
+    return saved(settled, "citation-chains")
+
+
+def main_path(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(step, rec_key, traffic)``: the chain of citations, earliest publication first, that most of the history runs through.
+
+    A citation's traffic is the number of complete chains that use it, from a publication that cites none
+    to one that none cites.  The path has the largest sum of traffic; of equal ones, the first by its keys.
+    Citations inside a circle are left out.  Only the path itself, one key per step, comes to the driver.
+    """
+    groups = cycle_groups(nodes, edges).where("size > 1").select("node", "cycle_group")
+    apart = edges.join(groups.toDF("src", "citing_group"), "src", "left").join(groups.toDF("dst", "cited_group"), "dst", "left")
+    later = saved(
+        apart.where("citing_group IS NULL OR cited_group IS NULL OR citing_group <> cited_group")
+        .select(F.col("dst").alias("early"), F.col("src").alias("late")),
+        "citations-in-time",
+    )
+    forward = _through_layers(later.select(F.col("early").alias("before"), F.col("late").alias("after"), F.lit(0.0).alias("factor")))
+    counted = saved(later.join(forward.select(F.col("node").alias("early"), F.col("chains").alias("factor")), "early"), "counted-citations")
+    onward = _through_layers(counted.select(F.col("late").alias("before"), F.col("early").alias("after"), "factor"))
+    rest = counted.join(onward.toDF("late", "chains", "rest"), "late").select(
+        "early", "late", (F.col("factor") * F.col("chains")).alias("traffic"), "rest"
+    )
+    first_choice = F.struct(-(F.col("traffic") + F.col("rest")), "late")
+    ways = saved(rest.groupBy("early").agg(F.min_by(F.struct("late", "traffic"), first_choice).alias("next")), "next-citations")
+    begin = onward.join(later.select(F.col("late").alias("node")), "node", "left_anti").orderBy(F.desc("best"), "node").first()
+    path, at = [], begin and begin.node
+    while at is not None:
+        way = ways.where(F.col("early") == at).first()
+        path.append((len(path) + 1, at, way and way.next.traffic))
+        at = way and way.next.late
+    return nodes.sparkSession.createDataFrame(path, "step long, rec_key string, traffic double")
+
+
 def cited_versions(citing: DataFrame, records: DataFrame) -> DataFrame:
     """``(record_id, cited_key, cited_record_id, cited_mdate, replaced)`` for each citation of a loaded record.
 

@@ -476,6 +476,11 @@ def citation_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     return groups.select(F.col("node").alias("rec_key"), "cycle_group", "size")
 
 
+def citation_main_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chain of citations that carries most of the field's history, from an early publication to a recent one."""
+    return citations.main_path(*citations.citation_graph(_publications(spark, base_dir)))
+
+
 def cited_version_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which version of each cited record was current when the citing record was loaded."""
     return citations.cited_versions(_publications(spark, base_dir), tables.pub_records(spark, base_dir))

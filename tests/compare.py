@@ -51,6 +51,7 @@ def assert_same_rows(spark_df, con, sql: str, places: int = 9) -> None:
     got = rows_of_spark(spark_df, places)
     want = rows_of_duck(con, sql, places)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the SQL"
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
+    known, stated = set(got), set(want)
+    missing = [r for r in want if r not in known][:5]
+    extra = [r for r in got if r not in stated][:5]
     assert got == want, f"missing {missing}; unexpected {extra}"

@@ -1,6 +1,7 @@
-"""Citation circles against a plain search. All edges are made up."""
+"""Citation circles and the main path against plain searches. All edges are made up."""
 
 import random
+from collections import Counter
 
 from bibrank.operators import citations
 
@@ -25,3 +26,24 @@ def test_groups_match_a_plain_search(spark):
         spark.createDataFrame([(node,) for node in nodes], "node string"), spark.createDataFrame(list(edges), "src string, dst string")
     )
     assert sorted(map(tuple, got.collect())) == sorted((node, min(group), len(group)) for node, group in groups.items())
+
+
+def test_main_path_matches_all_chains(spark):
+    rng = random.Random(3)
+    # Later numbers cite earlier ones; c1 and c2 cite each other, and one chain stands apart.
+    edges = {(f"p{b:02}", f"p{a:02}") for a, b in (sorted(rng.sample(range(14), 2)) for _ in range(24))}
+    edges |= {("c1", "c2"), ("c2", "c1"), ("c1", "p03"), ("p12", "c2"), ("z2", "z1")}
+    nodes = {node for edge in edges for node in edge} | {"alone"}
+    after = {node: sorted(a for a, b in edges if b == node and {a, b} != {"c1", "c2"}) for node in nodes}
+    cited = {a for later in after.values() for a in later}
+
+    def chains(node):
+        return [[node, *rest] for late in after[node] for rest in chains(late)] if after[node] else [[node]]
+
+    complete = [chain for node in nodes - cited if after[node] for chain in chains(node)]
+    traffic = Counter(link for chain in complete for link in zip(chain, chain[1:]))
+    best = min(complete, key=lambda chain: (-sum(traffic[link] for link in zip(chain, chain[1:])), chain))
+    want = [(i, node, traffic.get(link)) for i, (node, link) in enumerate(zip(best, [*zip(best, best[1:]), None]), 1)]
+    frames = spark.createDataFrame([(node,) for node in nodes], "node string"), spark.createDataFrame(list(edges), "src string, dst string")
+    assert sorted(map(tuple, citations.main_path(*frames).collect())) == want
+    assert citations.main_path(frames[0], frames[1].limit(0)).isEmpty()
