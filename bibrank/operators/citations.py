@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibrank.functions import xml as fx
+from bibrank.operators.rank import DAMPING, ROUNDS
 from bibrank.operators.upsert import latest_by_key, version_order, with_version_fields
 from bibrank.session import saved
 
+# Rounds of rank changes that are added up at a time.
+FOLD_EVERY = 10
+
 
 def citation_graph(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(nodes, edges)``: the distinct keys of the records as ``node``, and ``(src, dst)`` where one cites another.
@@ -25,6 +29,36 @@ def citation_graph(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, saved(cited.join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi").select("src", "dst"), "citations")
 
 
+def publication_ranks(nodes: DataFrame, edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+    """``(node, rank)`` after exactly ``rounds`` rounds from rank 1.0, in which no node drops out.
+
+    A node's rank changes in a round only if that of a node citing it changed in the round before.  So
+    from the second round on only changes are passed along citations, and the final rank is their sum.
+    They soon die out, except behind circles.
+    """
+    if rounds < 1:
+        return nodes.select("node", F.lit(1.0).alias("rank"))
+    degrees = edges.groupBy("src").agg(F.count("*").alias("degree"))
+    shares = edges.join(degrees, "src").select("src", "dst", (F.lit(damping) / F.col("degree")).alias("share"))
+    shares = saved(shares, "citation-shares")
+    received = saved(shares.groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("change")), "rank-changes")
+    gains = received
+    # The first round takes 1.0 from every node and gives it 1 - damping and what it receives.
+    citing = shares.join(received.withColumnRenamed("node", "src").hint("merge"), "src", "left")
+    sent = citing.select("dst", "share", (F.coalesce("change", F.lit(0.0)) - damping).alias("change"))
+    for done in range(1, rounds):
+        change = sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("change")).alias("change"))
+        change = saved(change, "rank-changes")
+        if change.isEmpty():
+            break
+        gains = gains.unionByName(change)
+        if done % FOLD_EVERY == 0:
+            gains = saved(gains.groupBy("node").agg(F.sum("change").alias("change")), "rank-gains")
+        sent = shares.join(change.withColumnRenamed("node", "src").hint("merge"), "src")
+    total = gains.groupBy("node").agg(F.sum("change").alias("change"))
+    return nodes.join(total, "node", "left").select("node", (F.lit(1.0 - damping) + F.coalesce("change", F.lit(0.0))).alias("rank"))
+
+
 def _on_circles(edges: DataFrame) -> DataFrame:
     """``edges`` without those that lead nowhere or come from nowhere, one layer per round."""
     left = edges.count()

@@ -465,8 +465,7 @@ def coauthor_triangles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rank_publications_by_citation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every publication's rank from who cites it; an uncited one keeps the rank that all have for themselves."""
-    nodes, edges = citations.citation_graph(_publications(spark, base_dir))
-    ranks = rank.run_rounds(edges, nodes.withColumn("rank", F.lit(1.0)), rank.ROUNDS, lasting=nodes)
+    ranks = citations.publication_ranks(*citations.citation_graph(_publications(spark, base_dir)))
     return ranks.select(F.col("node").alias("rec_key"), "rank")
 
 

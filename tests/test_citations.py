@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from bibrank.operators import citations
 
 
@@ -47,3 +49,24 @@ def test_main_path_matches_all_chains(spark):
     frames = spark.createDataFrame([(node,) for node in nodes], "node string"), spark.createDataFrame(list(edges), "src string, dst string")
     assert sorted(map(tuple, citations.main_path(*frames).collect())) == want
     assert citations.main_path(frames[0], frames[1].limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("rounds", [0, 1, 2, 23])
+def test_publication_ranks_match_the_recurrence(spark, rounds):
+    rng = random.Random(8)
+    edges = {(f"p{a}", f"p{b}") for a, b in (rng.sample(range(25), 2) for _ in range(30))} | {("x", "y"), ("y", "x"), ("y", "z")}
+    nodes = {node for edge in edges for node in edge} | {"alone"}
+    degree = Counter(a for a, _ in edges)
+    want = dict.fromkeys(nodes, 1.0)
+    for _ in range(rounds):
+        want = {node: 0.15 + 0.85 * sum(want[a] / degree[a] for a, b in edges if b == node) for node in nodes}
+    frames = spark.createDataFrame([(node,) for node in nodes], "node string"), spark.createDataFrame(list(edges), "src string, dst string")
+    assert {r.node: r.rank for r in citations.publication_ranks(*frames, rounds=rounds).collect()} == pytest.approx(want, rel=1e-12)
+
+
+def test_ranking_ends_with_the_last_change(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(citations, "saved", lambda df, label, save=citations.saved: written.append(label) or save(df, label))
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    citations.publication_ranks(nodes, spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string"))
+    assert written.count("rank-changes") == 4
