@@ -8,7 +8,8 @@ follows a uniformly chosen out-edge.
 Nodes that lose their rank are taken out first: those that no chain of links from a cycle
 reaches.  The others keep their original out-degrees.  Walkers are not rows.  Each node holds a
 number of them, and a step sends an edge its share, rounded up or down at random so that it is
-right on average.  A step thus costs as much as the edges that still carry walkers.
+right on average.  A step thus costs as much as the edges that still carry walkers.  Its joins are
+shuffled ones: a broadcast would pass the walkers through the driver again in each of many steps.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def lasting_nodes(edges: DataFrame) -> DataFrame:
     """``(node)``: the nodes that keep a rank however many rounds are run."""
     linked = saved(edges.select(F.col("dst").alias("node")).distinct(), "lasting-nodes")
     while True:
-        from_linked = edges.join(linked.withColumnRenamed("node", "src"), "src", "left_semi")
+        from_linked = edges.join(linked.withColumnRenamed("node", "src").hint("merge"), "src", "left_semi")
         still = saved(from_linked.select(F.col("dst").alias("node")).distinct(), "lasting-nodes")
         if still.count() == linked.count():
             return still
@@ -42,14 +43,16 @@ def sampled_pagerank(
         raise ValueError(f"damping must lie in [0, 1), got {damping}")
     degrees = edges.groupBy("src").agg(F.count("*").alias("degree"))
     nodes = lasting_nodes(edges)
-    kept = saved(edges.join(degrees, "src").join(nodes.withColumnRenamed("node", "src"), "src", "left_semi"), "walk-edges")
+    kept = saved(
+        edges.join(degrees.hint("merge"), "src").join(nodes.withColumnRenamed("node", "src").hint("merge"), "src", "left_semi"), "walk-edges"
+    )
     standing = nodes.withColumn("walkers", F.lit(int(walks)).cast("long"))
     visits = standing
     step = 0
     while not standing.isEmpty():
         step += 1
         share = F.floor(F.col("walkers") * F.lit(d) / F.col("degree") + F.rand(seed + step)).cast("long")
-        sent = kept.join(standing.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), share.alias("walkers"))
+        sent = kept.join(standing.withColumnRenamed("node", "src").hint("merge"), "src").select(F.col("dst").alias("node"), share.alias("walkers"))
         standing = checkpointed(sent.where(F.col("walkers") > 0).groupBy("node").agg(F.sum("walkers").alias("walkers")))
         visits = checkpointed(visits.unionByName(standing).groupBy("node").agg(F.sum("walkers").alias("walkers")))
     return visits.select("node", (F.lit(1.0 - d) * F.col("walkers") / F.lit(float(walks))).alias("rank"))

@@ -78,3 +78,16 @@ def test_walk_estimates_approach_the_fixed_point(spark):
     assert set(est) == set(exact)
     for node, value in exact.items():
         assert est[node] == pytest.approx(value, rel=0.05)
+
+
+def test_walks_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(keep):
+        return lambda df, *label: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df, *label)
+
+    monkeypatch.setattr(walks, "saved", noted(walks.saved))
+    monkeypatch.setattr(walks, "checkpointed", noted(walks.checkpointed))
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "v")], "src string, dst string")
+    walks.sampled_pagerank(edges, walks=3)
+    assert any("Join" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
