@@ -440,8 +440,10 @@ def collaboration_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each venue the ten others whose authors overlap most with its own."""
-    named = _publications(spark, base_dir).select(fx.venue("xml").alias("owner"), F.explode(fx.names("xml")).alias("member"))
-    found = overlap.most_similar(named.where(F.col("owner").isNotNull()).distinct())
+    # The venue is read before the names become rows, once for each record.
+    signed = _publications(spark, base_dir).select(fx.venue("xml").alias("owner"), F.array_distinct(fx.names("xml")).alias("names"))
+    named = signed.where(F.col("owner").isNotNull()).select("owner", F.explode("names").alias("member"))
+    found = overlap.most_similar(named.distinct())
     return found.select(F.col("owner").alias("venue"), "position", F.col("similar").alias("similar_venue"), "shared", "similarity")
 
 

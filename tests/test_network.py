@@ -1,7 +1,10 @@
 """The network of all names, and similar sets, against plain computations. All names are made up."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from bibrank.operators import collaboration, overlap
@@ -51,3 +54,21 @@ def test_one_member_in_very_many_sets(spark):
     assert len(got) == 3000
     for owner, found in got.items():
         assert sorted(found) == [(k, name, 1) for k, name in enumerate([s for s in smallest if s != owner][:10], 1)]
+
+
+def test_a_task_adds_up_its_pairs_before_they_leave_it(monkeypatch):
+    rng = random.Random(1)
+    lists = [sorted(rng.sample(range(1, 31), rng.choice((2, 3, 12)))) for _ in range(3000)]
+    batches = [pa.record_batch({"owners": pa.array(lists[k : k + 500], pa.list_(pa.int64()))}) for k in range(0, 3500, 500)]
+    want = Counter(pair for one in lists for pair in combinations(one, 2))
+
+    def counted():
+        return [((r["owner"], r["similar"]), r["rare"]) for batch in overlap._count_pairs(iter(batches)) for r in batch.to_pylist()]
+
+    assert sorted(counted()) == sorted(want.items())
+    # With room for fewer pairs than there are, some leave early and come again.
+    monkeypatch.setattr(overlap, "BATCH_PAIRS", 100)
+    total = Counter()
+    for pair, times in counted():
+        total[pair] += times
+    assert total == want
