@@ -78,11 +78,14 @@ def author_identities(records: DataFrame) -> DataFrame:
     read = records.select(
         "record_id", F.coalesce(F.concat(F.lit("k"), fx.record_key("xml")), F.concat(F.lit("r"), F.col("record_id"))).alias("work"),
         F.array_distinct(fx.names("xml")).alias("names"), fx.venue("xml").alias("venue"), fx.publication_year("xml").alias("year"),
-    ).where(F.size("names") > 0)
-    read = saved(read, "signed-records")
-    mentions = read.select("record_id", "work", F.explode("names").alias("name"))
+    )
+    mentions = read.select("record_id", "work", "venue", "year", F.explode("names").alias("name"))
     mentions = saved(mentions.withColumn("form", name_form(F.col("name"))), "name-forms")
-    signed = saved(mentions.groupBy("work", "form").agg(F.lit(1).alias("one")).select("work", "form"), "signed-works")
+    works = mentions.groupBy("work").agg(
+        F.collect_set("form").alias("forms"), F.collect_set("venue").alias("venues"), F.collect_set(F.col("year").cast("string")).alias("years")
+    )
+    works = saved(works, "signed-works")
+    signed = works.select("work", F.explode("forms").alias("form"))
     forms = saved(signed.groupBy("form").agg(F.count("*").alias("works")), "forms")
 
     fuller = forms.select(F.explode(_shorter_forms(F.col("form"))).alias("short"), F.col("form").alias("person"), "works")
@@ -93,28 +96,31 @@ def author_identities(records: DataFrame) -> DataFrame:
     unclear = saved(choices.where("choices > 1").select(F.col("short").alias("form"), "person", "works"), "unclear-forms")
 
     asked = saved(signed.join(unclear.select("form").distinct(), "form", "left_semi"), "unclear-works")
-    chosen = _by_evidence(asked, unclear, signed, read)
+    chosen = _by_evidence(asked, unclear, signed, works)
     most = unclear.groupBy("form").agg(F.min_by("person", F.struct(-F.col("works"), "person")).alias("usual"))
     usual = most.select("form", F.when(_written_out("form"), F.col("form")).otherwise(F.col("usual")).alias("usual"))
     decided = asked.join(chosen, ["work", "form"], "left").join(usual, "form").select(
         "work", "form", F.coalesce("chosen", "usual").alias("decided")
     )
-    person = F.coalesce("decided", "person", "form")
-    label = F.array_join(F.filter(F.array(*[person[part] for part in ("first", "middle", "last", "number")]), lambda part: part != ""), " ")
-    return mentions.join(clear, "form", "left").join(decided, ["work", "form"], "left").select("record_id", "name", label.alias("person"))
+    # Only the unclear forms, few among all, are looked up by publication.
+    open_forms = unclear.select("form").distinct()
+    plain = mentions.join(open_forms, "form", "left_anti").join(clear, "form", "left").select("record_id", "name", F.coalesce("person", "form").alias("person"))
+    weighed = mentions.join(open_forms, "form", "left_semi").join(decided, ["work", "form"]).select("record_id", "name", F.col("decided").alias("person"))
+    parts = F.array(*[F.col("person")[part] for part in ("first", "middle", "last", "number")])
+    label = F.array_join(F.filter(parts, lambda part: part != ""), " ")
+    return plain.unionByName(weighed).select("record_id", "name", label.alias("person"))
 
 
-def _by_evidence(asked: DataFrame, unclear: DataFrame, signed: DataFrame, read: DataFrame) -> DataFrame:
+def _by_evidence(asked: DataFrame, unclear: DataFrame, signed: DataFrame, works: DataFrame) -> DataFrame:
     """``(work, form, chosen)``: for each unclear form of a work the candidate that shares most with it, if any shares a name or venue."""
-    circumstances = read.select("work", F.explode(F.array(
-        F.struct(F.lit("venue").alias("kind"), F.col("venue").alias("value")),
-        F.struct(F.lit("year").alias("kind"), F.col("year").cast("string").alias("value")),
-    )).alias("sign")).select("work", "sign.*").where("value IS NOT NULL")
-    beside = signed.select("work", F.lit("name").alias("kind"), F.to_json("form").alias("value"))
-    signs = beside.unionByName(circumstances.distinct())
+    def sign(kind: str):
+        return lambda value: F.struct(F.lit(kind).alias("kind"), (F.to_json(value) if kind == "name" else value).alias("value"))
+
+    # A publication's signs stay one row until its unclear forms or candidates are found.
+    signs = F.explode(F.concat(*[F.transform(f"{kind}s" if kind != "name" else "forms", sign(kind)) for kind in WEIGHTS])).alias("sign")
     # What is known of each candidate comes from the works that name it in full.
     named = signed.join(unclear.select(F.col("person").alias("form")).distinct(), "form", "left_semi")
-    known = named.join(signs, "work").where((F.col("kind") != "name") | (F.col("value") != F.to_json("form")))
+    known = named.join(works, "work").select("form", signs).select("form", "sign.*").where((F.col("kind") != "name") | (F.col("value") != F.to_json("form")))
     known = known.select(F.col("form").alias("person"), "kind", "value").distinct()
     known = unclear.select("form", "person", "works").join(known, "person")
     told = known.withColumn("sharing", F.count("*").over(Window.partitionBy("form", "kind", "value")))
@@ -122,7 +128,7 @@ def _by_evidence(asked: DataFrame, unclear: DataFrame, signed: DataFrame, read:
     for kind, value in WEIGHTS.items():
         weight = F.when(F.col("kind") == kind, F.lit(value)).otherwise(weight)
     scored = (
-        asked.join(signs, "work").join(told, ["form", "kind", "value"])
+        asked.join(works, "work").select("work", "form", signs).select("work", "form", "sign.*").join(told, ["form", "kind", "value"])
         .groupBy("work", "form", "person", "works")
         .agg(F.sum(weight / F.col("sharing")).alias("score"), F.max(F.col("kind") != "year").alias("telling"))
         .where("telling")

@@ -44,6 +44,21 @@ def test_forms_and_evidence(spark):
     assert len(got) == 24
 
 
+def test_a_publication_is_kept_as_one_row(spark, monkeypatch):
+    rows = {}
+
+    def counted(df, label, saved=identities.saved):
+        kept = saved(df, label)
+        rows[label] = kept.count()
+        return kept
+
+    monkeypatch.setattr(identities, "saved", counted)
+    crowd = [f"Ann{chr(97 + k)} Oak{chr(97 + k)}" for k in range(20)]
+    got = people(spark, [("a/1", crowd, "J1"), ("a/1", crowd[:5], "J2"), ("a/2", crowd, "J1")])
+    assert len(got) == 45 and len(set(got.values())) == 20
+    assert rows["signed-works"] == 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_people_agree_with_the_roster(spark, scale):
     base = data_dir(scale)
