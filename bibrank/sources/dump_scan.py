@@ -20,7 +20,7 @@ T) and state machines compose, so no file passes whole through one task:
 5. only records spanning chunks are reassembled, grouped by their start.
 
 Steps 2 and 4 run over the same cached, chunk-partitioned lines, so the text is
-shuffled once.  The per-chunk work is a byte-level regular-expression pass in pandas;
+shuffled once.  What step 4 cuts out is cached too: whole records and pieces are read from it.  The per-chunk work is a byte-level regular-expression pass in pandas;
 records are never decoded as XML.
 """
 
@@ -236,6 +236,7 @@ def scan_chunks(chunked: DataFrame, tags: Sequence[str] = PUBLICATION_TYPES) ->
         by_chunk.groupBy("path", "chunk")
         .cogroup(entries.where(~F.col("last")).groupBy("path", "chunk"))
         .applyInPandas(_extract(tags), PART_SCHEMA)
+        .persist()
     )
     type_name = F.element_at(F.array(*[F.lit(t) for t in tags]), F.col("entry_state"))
     cut_off = entries.where(F.col("last") & (F.col("entry_state") != IDLE)).select(

@@ -1,5 +1,8 @@
 """The dump scan against a sequential brute-force scan, at many chunk sizes."""
 
+import os
+import uuid
+
 import pytest
 
 from bibrank.sources import dump_scan
@@ -60,6 +63,23 @@ def test_scan_matches_sequential_scan_at_any_chunk_size(spark, chunk):
     assert sorted(tuple(r) for r in result.cut_off.collect()) == want_cut
 
 
+def test_each_chunk_is_cut_into_records_once(spark, scratch, monkeypatch):
+    def noted(tags, extract=dump_scan._extract):
+        cut = extract(tags)
+
+        def note(key, lines, entry):
+            open(os.path.join(scratch, f"{key[1]}-{uuid.uuid4().hex}"), "w").close()
+            return cut(key, lines, entry)
+
+        return note
+
+    monkeypatch.setattr(dump_scan, "_extract", noted)
+    text = FILES["a.xml"]
+    found = dump_scan.scan_chunks(dump_scan.with_offsets(lines_df(spark, {"a.xml": text}), 5)).records.collect()
+    assert len(found) == len(brute_force({"a.xml": text})[0])
+    assert len(os.listdir(scratch)) == -(-len(text.split("\n")) // 5)
+
+
 def test_problems_and_file_summary(spark):
     lines = lines_df(spark, FILES)
     problems = {(r.path, r.record_type, r.problem) for r in dump_scan.unclosed_records(lines).collect()}
